@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import DIGITS_PATTERN, NULL_MARKER
 from paddock.operators.upsert import replay_upserts
+from paddock.plans import reports
 from paddock.plans.conform import CONFORM, FACT_KEYS
 from paddock.sources.feeds import FEEDS
 
@@ -189,3 +190,128 @@ def late_corrections(raw_results: DataFrame, file_date: str) -> DataFrame:
     return new.join(old, ["result_id", "race_id"]).select(
         "result_id", "race_id", "previous_file_date", "points_before", "points_after",
         "position_before", "position_after")
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw feed tables as views named after the feeds).  Single-batch
+# audits look at the first batch; the late-corrections audit at the last.  Tests compare the
+# functions above with these statements.
+
+FIRST_BATCH_SQL = "(SELECT min(file_date) FROM races)"
+
+
+def _repeated_key_sql(feed: str, keys: tuple[str, ...]) -> str:
+    parts = ", ".join(f"COALESCE(CAST({k} AS VARCHAR), '')" for k in keys)
+    group = ", ".join(keys)
+    return (f"SELECT '{feed}' AS feed, concat_ws('|', {parts}) AS key_value, count(*) AS rows "
+            f"FROM {feed} WHERE file_date = {FIRST_BATCH_SQL} GROUP BY {group} HAVING count(*) > 1")
+
+
+def _inventory_sql(feed: str) -> str:
+    return (f"SELECT '{feed}' AS feed, file_date, sum(n) AS rows, count(*) AS distinct_rows "
+            f"FROM (SELECT *, count(*) AS n FROM {feed} GROUP BY ALL) GROUP BY file_date")
+
+
+AUDIT_REPEATED_RESULTS_SQL = f"""
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS rows
+FROM results WHERE file_date = {FIRST_BATCH_SQL}
+GROUP BY raceId, driverId HAVING count(*) > 1
+ORDER BY race_id DESC
+"""
+
+AUDIT_REPEATED_KEYS_SQL = "\nUNION ALL\n".join(
+    _repeated_key_sql(feed, keys) for feed, keys in AUDIT_KEYS.items())
+
+AUDIT_BATCH_INVENTORY_SQL = "\nUNION ALL\n".join(
+    _inventory_sql(feed) for feed in ("circuits", "races", "constructors", "drivers", "results",
+                                      "pit_stops", "lap_times", "qualifying"))
+
+AUDIT_ROWS_PER_RACE_SQL = reports.with_report_state(
+    "SELECT race_id, count(*) AS rows FROM race_results GROUP BY race_id ORDER BY race_id DESC")
+
+AUDIT_ROWS_PER_SEASON_SQL = reports.with_report_state(
+    "SELECT race_year, count(*) AS rows FROM driver_standings GROUP BY race_year "
+    "ORDER BY race_year DESC")
+
+AUDIT_MERGE_COUNTS_SQL = reports.with_report_state(f"""
+SELECT (SELECT count(*) FROM calculated_sources
+        WHERE file_date = {reports.LAST_BATCH_SQL}) AS source_rows,
+       (SELECT count(*) FROM calculated_race_results) AS target_rows
+""")
+
+VALIDATE_RESULTS_BATCH_SQL = f"""
+WITH b AS (
+  SELECT *, row_number() OVER (PARTITION BY raceId, driverId ORDER BY resultId) AS n
+  FROM results WHERE file_date = {FIRST_BATCH_SQL}
+), flagged AS (
+  SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId, position, n,
+         EXISTS (SELECT 1 FROM races x WHERE x.file_date = {FIRST_BATCH_SQL} AND x.raceId = b.raceId) AS known_race,
+         EXISTS (SELECT 1 FROM drivers x WHERE x.file_date = {FIRST_BATCH_SQL} AND x.driverId = b.driverId) AS known_driver,
+         EXISTS (SELECT 1 FROM constructors x WHERE x.file_date = {FIRST_BATCH_SQL}
+                 AND x.constructorId = b.constructorId) AS known_team
+  FROM b
+)
+SELECT result_id, race_id, driver_id, 'null_driver' AS rule FROM flagged WHERE driver_id IS NULL
+UNION ALL SELECT result_id, race_id, driver_id, 'unknown_race' FROM flagged WHERE NOT known_race
+UNION ALL SELECT result_id, race_id, driver_id, 'unknown_driver' FROM flagged
+  WHERE driver_id IS NOT NULL AND NOT known_driver
+UNION ALL SELECT result_id, race_id, driver_id, 'unknown_constructor' FROM flagged
+  WHERE constructorId IS NULL OR NOT known_team
+UNION ALL SELECT result_id, race_id, driver_id, 'bad_position' FROM flagged
+  WHERE position IS NULL OR NOT (position = '\\N' OR regexp_full_match(position, '[0-9]+'))
+UNION ALL SELECT result_id, race_id, driver_id, 'repeated' FROM flagged WHERE n > 1
+"""
+
+AUDIT_UNMATCHED_RESULTS_SQL = reports.with_report_state(f"""
+, batch AS (SELECT * FROM results_batches WHERE file_date = {FIRST_BATCH_SQL})
+SELECT * FROM (
+  SELECT r.result_id, r.race_id, r.driver_id,
+         CASE WHEN ra.race_id IS NULL THEN 'race'
+              WHEN NOT EXISTS (SELECT 1 FROM circuits_batches c
+                               WHERE c.file_date = r.file_date AND c.circuit_id = ra.circuit_id) THEN 'circuit'
+              WHEN NOT EXISTS (SELECT 1 FROM drivers_batches d
+                               WHERE d.file_date = r.file_date AND d.driver_id = r.driver_id) THEN 'driver'
+              WHEN NOT EXISTS (SELECT 1 FROM constructors_batches t
+                               WHERE t.file_date = r.file_date AND t.constructor_id = r.constructor_id)
+                   THEN 'constructor'
+         END AS missing
+  FROM batch r
+  LEFT JOIN races_batches ra ON ra.race_id = r.race_id AND ra.file_date = r.file_date
+) WHERE missing IS NOT NULL
+""")
+
+
+def _driver_values_sql(alias: str) -> str:
+    cols = [("driverRef", "driverRef"), ("number", "CAST(number AS VARCHAR)"), ("code", "code"),
+            ("name.forename", "name.forename"), ("name.surname", "name.surname"),
+            ("dob", "strftime(dob, '%Y-%m-%d')"), ("nationality", "nationality"), ("url", "url")]
+    return "\nUNION ALL ".join(
+        f"SELECT driverId AS id, '{c}' AS col, {e} AS val FROM {alias}" for c, e in cols)
+
+
+AUDIT_DIMENSION_CHANGES_SQL = f"""
+WITH a AS (SELECT DISTINCT * EXCLUDE (file_date) FROM drivers WHERE file_date = {FIRST_BATCH_SQL}),
+b AS (SELECT DISTINCT * EXCLUDE (file_date) FROM drivers
+      WHERE file_date = {reports.LAST_BATCH_SQL}),
+la AS ({_driver_values_sql("a")}),
+lb AS ({_driver_values_sql("b")})
+SELECT la.id, la.col AS "column", la.val AS old_value, lb.val AS new_value
+FROM la JOIN lb ON la.id = lb.id AND la.col = lb.col
+WHERE la.val IS DISTINCT FROM lb.val
+UNION ALL
+SELECT COALESCE(x.id, y.id) AS id, '*' AS "column", NULL AS old_value, NULL AS new_value
+FROM (SELECT DISTINCT driverId AS id FROM a) x FULL JOIN (SELECT DISTINCT driverId AS id FROM b) y
+  ON x.id = y.id
+WHERE x.id IS NULL OR y.id IS NULL
+"""
+
+AUDIT_LATE_CORRECTIONS_SQL = reports.with_report_state(f"""
+, before AS (
+  SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY result_id, race_id) AS latest
+                 FROM results_batches WHERE file_date < {reports.LAST_BATCH_SQL})
+  WHERE file_date = latest
+), batch AS (SELECT * FROM results_batches WHERE file_date = {reports.LAST_BATCH_SQL})
+SELECT n.result_id, n.race_id, o.file_date AS previous_file_date, o.points AS points_before,
+       n.points AS points_after, o.position AS position_before, n.position AS position_after
+FROM batch n JOIN before o ON o.result_id = n.result_id AND o.race_id = n.race_id
+""")
