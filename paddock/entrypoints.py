@@ -340,3 +340,16 @@ def audit_late_corrections(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     feeds = _feeds(spark, raw_dir)
     return audits.late_corrections(feeds.all("results"), last_batch(feeds))
+
+
+def replay_old_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load results through the last batch, then load the first batch again: its values win
+    again wherever later batches corrected them."""
+    from paddock.plans.ingest import load_feed, load_history
+
+    feeds = _feeds(spark, raw_dir)
+    dates = feeds.dates()
+    layers = _layers(spark, "replay_old_batch")
+    load_history(layers, feeds, "results", dates[-1])
+    load_feed(layers, feeds, "results", dates[0])
+    return layers.table("results").read()
