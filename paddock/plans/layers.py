@@ -2,7 +2,8 @@
 
 A layer is a storage root plus a catalog database located there.  Jobs address tables by path,
 so they work the same with or without a metastore; :meth:`Layers.prepare` also creates the two
-databases (and can drop them first for a full reload) so the tables can be queried by name.
+databases, and :meth:`Layers.register` names the stored tables in them so they can be queried
+by name.
 """
 
 from __future__ import annotations
@@ -120,16 +121,19 @@ class Layers:
                            self.bucket_width)
 
     def prepare(self, reset: bool = False) -> None:
-        """Create both databases at their locations; with ``reset``, drop them first.
+        """Create both databases at their locations if missing; with ``reset``, first drop
+        the catalog entries of this library's tables in them, for a full reload.
 
-        Dropping a database drops its catalog entries; files at the layer roots that the
-        catalog does not own are left for the caller to remove.
+        Tables are external (registered over their paths), so dropping an entry never deletes
+        data, and the databases themselves are kept: dropping a database can delete its
+        location.  A full reload writes to fresh layer roots.
         """
-        for db, loc in ((self.processed_db, self.processed_root),
-                        (self.presentation_db, self.presentation_root)):
-            if reset:
-                self.spark.sql(f"DROP DATABASE IF EXISTS `{db}` CASCADE")
+        for db, loc, names in ((self.processed_db, self.processed_root, PROCESSED_DDL),
+                               (self.presentation_db, self.presentation_root, PRESENTATION_DDL)):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{loc}'")
+            if reset:
+                for name in names:
+                    self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
 
     def register(self, names: tuple[str, ...] = HISTORY_TABLES) -> None:
         """Name the stored tables in the catalog (external tables over their paths)."""
@@ -138,6 +142,8 @@ class Layers:
             if not t.exists():
                 continue
             db = self.processed_db if name in PROCESSED_DDL else self.presentation_db
-            self.spark.catalog.createTable(f"`{db}`.`{name}`", path=t.path, source="parquet")
+            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+            self.spark.catalog.createTable(f"`{db}`.`{name}`", path=t.path, source="parquet",
+                                           schema=t._storage_schema())
             if t.partition_by is not None:
                 self.spark.catalog.recoverPartitions(f"`{db}`.`{name}`")

@@ -94,19 +94,26 @@ def race_results_as_of(feeds, file_date: str, load_time: Column | None = None) -
 
 
 def update_race_results(layers: Layers, file_date: str, load_time: Column,
-                        redo: bool = False) -> DataFrame:
-    """Upsert batch ``file_date`` into the stored race_results; returns the batch's source.
+                        redo: bool = False) -> list:
+    """Upsert batch ``file_date`` into the stored race_results; returns the seasons it touched.
 
     Reads only the batch's rows of processed results (a filter on ``file_date``) and the
-    dimension tables as loaded from this batch.
+    dimension tables as loaded from this batch.  Touched seasons are those of the batch's rows
+    and of the stored rows they replace (a race can change season between snapshots); both are
+    short lists, one value per season.
     """
     results = layers.table("results").read().where(F.col("file_date") == F.lit(file_date))
     dims = [layers.table(n).read() for n in ("races", "circuits", "drivers", "constructors")]
     src = widen_results(results, *dims, by_batch=False) \
         .withColumn("created_date", load_time.cast("timestamp"))
-    upsert_rows(layers.table("race_results"), src, RACE_RESULTS_KEYS,
-                redo_batch=file_date if redo else None)
-    return src
+    table = layers.table("race_results")
+    seasons = {r[0] for r in src.select("race_year").distinct().collect()}
+    if table.exists():
+        keys = src.select(*RACE_RESULTS_KEYS).where(F.col("driver_name").isNotNull()).distinct()
+        replaced = table.read().join(keys, list(RACE_RESULTS_KEYS), "left_semi")
+        seasons |= {r[0] for r in replaced.select("race_year").distinct().collect()}
+    upsert_rows(table, src, RACE_RESULTS_KEYS, redo_batch=file_date if redo else None)
+    return sorted(seasons, key=lambda v: (v is None, v))
 
 
 def rebuild_race_results(feeds, file_date: str) -> DataFrame:
@@ -149,10 +156,13 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     return out.select("race_year", "team", "total_points", "wins", "rank")
 
 
-def update_season_standings(layers: Layers, batch_source: DataFrame) -> None:
-    """Recompute both standings for every season the batch touches and replace those
-    seasons' partitions; other seasons are not read or written."""
-    seasons = [r[0] for r in batch_source.select("race_year").distinct().collect()]
+def update_season_standings(layers: Layers, seasons: list) -> None:
+    """Recompute both standings for the listed seasons from the stored race_results and
+    replace those seasons' partitions; other seasons are not read or written.
+
+    A season left with no rows cannot be emptied by a partition rewrite, so then both
+    standings are rebuilt in full from race_results instead.
+    """
     if not seasons:
         return
     stored = layers.table("race_results").read()
@@ -161,8 +171,16 @@ def update_season_standings(layers: Layers, batch_source: DataFrame) -> None:
     if len(non_null) < len(seasons):
         cond = cond | F.col("race_year").isNull()
     rows = stored.where(cond)
-    layers.table("driver_standings").replace_partitions(driver_standings(rows))
-    layers.table("constructor_standings").replace_partitions(constructor_standings(rows))
+    present = {r[0] for r in rows.select("race_year").distinct().collect()}
+    full = bool(set(seasons) - present)
+    source = stored if full else rows
+    for name, build in (("driver_standings", driver_standings),
+                        ("constructor_standings", constructor_standings)):
+        table = layers.table(name)
+        if full:
+            table.replace(build(source))
+        else:
+            table.replace_partitions(build(source))
 
 
 def batch_scope_standings(sources: DataFrame, entity: str) -> DataFrame:

@@ -43,7 +43,12 @@ def _norm(v):
 def normalized(rows, cols=None) -> Counter:
     out = Counter()
     for r in rows:
-        vals = [r[c] for c in cols] if cols is not None else list(r)
+        if cols is not None:
+            vals = [r[c] for c in cols]
+        elif isinstance(r, dict):
+            vals = list(r.values())
+        else:
+            vals = list(r)
         out[tuple(_norm(v) for v in vals)] += 1
     return out
 
