@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import materialize
+
 # Rows per bucket the global rank aims at; buckets are ranked in parallel.
 ROWS_PER_RANK_BUCKET = 200_000
 MAX_RANK_BUCKETS = 1024
@@ -41,7 +43,12 @@ def rank_global(df: DataFrame, score: str, out: str = "rank", rows_hint: int | N
     equal scores share a bucket.  The per-bucket counts are one row per bucket.
     ``rows_hint`` sizes the buckets; without it a count is taken.
     """
-    n = rows_hint if rows_hint is not None else df.count()
+    if rows_hint is None:
+        # The count, the quantiles and the ranking all read the input: save it once.
+        df = materialize(df)
+        n = df.count()
+    else:
+        n = rows_hint
     buckets = max(1, min(MAX_RANK_BUCKETS, -(-n // ROWS_PER_RANK_BUCKET)))
     bounds = _bucket_bounds(df, score, buckets) if buckets > 1 else []
     s = F.col(score)
@@ -56,7 +63,8 @@ def rank_global(df: DataFrame, score: str, out: str = "rank", rows_hint: int | N
     tagged = df.withColumn("_bucket", bucket.cast("int"))
     local = tagged.withColumn(
         "_local", F.rank().over(Window.partitionBy("_bucket").orderBy(s.desc_nulls_last())))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    # Bucket sizes come from the ranked rows, so both read one shuffle of the input.
+    sizes = local.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: a running sum over at most MAX_RANK_BUCKETS + 2 rows.
     offsets = sizes.select(
         "_bucket",

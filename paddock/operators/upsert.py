@@ -88,6 +88,7 @@ def upsert_rows(
     redo_batch: str | None = None,
     batch_col: str = "file_date",
     sort_by: Sequence[str] | None = None,
+    materialize_source: bool = False,
 ) -> None:
     """Upsert ``source`` into ``table`` on ``keys``: matched rows are replaced, new keys are
     inserted, all other stored rows stay.  Creates the table on first load.
@@ -95,8 +96,14 @@ def upsert_rows(
     ``source`` may hold several batches; they are applied in ``batch_col`` order in one pass.
     ``redo_batch`` re-applies a batch that may have been written in part: rows with a NULL key
     that this batch inserted are dropped first, as they would otherwise be inserted twice.
+    ``materialize_source`` saves the replayed source once when it is costly to recompute (a
+    run of many batches), since listing touched partitions and the write both read it.
     """
     source = replay_upserts(source, keys, batch_col)
+    if materialize_source and table.exists():
+        from paddock.session import materialize
+
+        source = materialize(source)
     sort_cols = list(sort_by or keys)
     if not table.exists():
         table.replace(source, sort_cols)

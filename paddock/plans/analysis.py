@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.rank import rank_global, top_k_threshold
 from paddock.plans import reports
+from paddock.session import materialize
 
 DECADE = (2010, 2020)
 MIN_DRIVER_ROWS = 50
@@ -56,6 +57,7 @@ def top_trend(scored: DataFrame, entity: str, min_rows: int, k: int) -> DataFram
     ``min_rows`` rows (ties at the cut are all members); a NULL name is never a member.
     The k-th best mean is found with a distributed top-k, so no full ranking is needed.
     """
+    scored = materialize(scored)
     groups = scored.groupBy(entity).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.avg(F.col("calculated_points").cast("double")).alias("_avg"),

@@ -52,7 +52,8 @@ def load_snapshot(layers: Layers, raw_batch: DataFrame, feed: str, data_source:
 
 
 def load_facts(layers: Layers, raw_batches: DataFrame, feed: str, data_source: str = "",
-               load_time: Column | None = None, redo_batch: str | None = None) -> None:
+               load_time: Column | None = None, redo_batch: str | None = None,
+               many_batches: bool = False) -> None:
     """Upsert one batch, or a run of batches in date order, into a fact table.
 
     Creates the table on first load.  Only the race partitions the batch touches are read and
@@ -60,7 +61,8 @@ def load_facts(layers: Layers, raw_batches: DataFrame, feed: str, data_source: s
     """
     keys = FACT_KEYS[feed]
     rows = processed_rows(raw_batches, feed, data_source, load_time)
-    upsert_rows(layers.table(feed), rows, keys, redo_batch=redo_batch)
+    upsert_rows(layers.table(feed), rows, keys, redo_batch=redo_batch,
+                materialize_source=many_batches)
 
 
 def load_feed(layers: Layers, feeds, feed: str, file_date: str, data_source: str = "",
@@ -87,4 +89,4 @@ def load_history(layers: Layers, feeds, feed: str, file_date: str, since: str |
     raw = feeds.batches_upto(feed, file_date)
     if since is not None:
         raw = raw.where(F.col("file_date") > F.lit(since))
-    load_facts(layers, raw, feed, data_source, load_time)
+    load_facts(layers, raw, feed, data_source, load_time, many_batches=True)

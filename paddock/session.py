@@ -44,3 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Save ``df`` under the checkpoint folder and continue from the saved rows.
+
+    Used where a result feeds several later steps (a count, quantiles and a join, say), so
+    the work behind it runs once, and its lineage is cut.  Needs ``spark.checkpoint.dir``.
+    """
+    return df.checkpoint(eager=True)
