@@ -112,12 +112,42 @@ def latest_race_classification(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analysis.race_classification(rr, latest["race_year"], latest["race_name"])
 
 
+def _reports_before_last(spark: SparkSession, raw_dir: str, name: str):
+    """Processed tables after the last batch, and report ``name`` stored as it stood after the
+    batch before the last (written in one pass), ready for the last batch's own job."""
+    from paddock.plans.ingest import load_history
+    from paddock.sources.feeds import FEEDS
+
+    feeds = _feeds(spark, raw_dir)
+    dates = feeds.dates()
+    layers = _layers(spark, name)
+    for feed in FEEDS:
+        load_history(layers, feeds, feed, dates[-1])
+    if len(dates) > 1:
+        before = {"race_results": reports.race_results_as_of,
+                  "calculated_race_results": reports.calculated_race_results_as_of}[name]
+        layers.table(name).replace(before(feeds, dates[-2]))
+    return layers, dates[-1]
+
+
 def calculated_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return scored_table(spark, raw_dir)
+    """The scored table after the last batch: history through the batch before it in one
+    pass, then the last batch's merge job (create if missing, update score columns only)."""
+    from pyspark.sql import functions as F
+
+    layers, last = _reports_before_last(spark, raw_dir, "calculated_race_results")
+    reports.update_calculated_race_results(layers, last, F.current_timestamp())
+    return layers.table("calculated_race_results").read()
 
 
 def race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return race_results_table(spark, raw_dir)
+    """The reporting table after the last batch: history through the batch before it in one
+    pass, then the last batch's upsert job, which reads only that batch's results."""
+    from pyspark.sql import functions as F
+
+    layers, last = _reports_before_last(spark, raw_dir, "race_results")
+    reports.update_race_results(layers, last, F.current_timestamp())
+    return layers.table("race_results").read()
 
 
 def rebuild_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -306,13 +336,18 @@ def audit_batch_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_results_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Quarantine rows of the first results batch; the quarantine is also stored."""
+    """Check the first results batch, store the flagged rows in the quarantine table, load the
+    batch regardless, and return the quarantine."""
+    from pyspark.sql import functions as F
+
     from paddock.plans import audits
 
     feeds = _feeds(spark, raw_dir)
+    layers = _layers(spark, "validate_results_batch")
     d = first_batch(feeds)
-    return audits.validate_results(feeds.batch("results", d), feeds.batch("races", d),
-                                   feeds.batch("drivers", d), feeds.batch("constructors", d))
+    audits.quarantine_and_load(layers, feeds, d)
+    return layers.table("results_quarantine").read() \
+        .where(F.col("file_date") == d).drop("file_date")
 
 
 def audit_unmatched_results(spark: SparkSession, raw_dir: str) -> DataFrame:

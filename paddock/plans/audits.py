@@ -113,6 +113,19 @@ def validate_results(raw_batch: DataFrame, races: DataFrame, drivers: DataFrame,
         F.col("driverId").alias("driver_id"), F.explode(broken).alias("rule"))
 
 
+def quarantine_and_load(layers, feeds, file_date: str, data_source: str = "") -> None:
+    """Validate a results batch, replace its rows in the quarantine table (partitioned by
+    batch), then load the batch as usual: quarantined rows are reported, not held back."""
+    from paddock.plans.ingest import load_feed
+
+    flagged = validate_results(feeds.batch("results", file_date), feeds.batch("races", file_date),
+                               feeds.batch("drivers", file_date),
+                               feeds.batch("constructors", file_date))
+    layers.table("results_quarantine").replace_partitions(
+        flagged.withColumn("file_date", F.lit(file_date)))
+    load_feed(layers, feeds, "results", file_date, data_source)
+
+
 def unmatched_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                       drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """Processed results rows the reporting joins drop, with the first missing match in the
