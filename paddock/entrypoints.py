@@ -388,3 +388,16 @@ def replay_old_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     load_history(layers, feeds, "results", dates[-1])
     load_feed(layers, feeds, "results", dates[0])
     return layers.table("results").read()
+
+
+# -- reports on the pit-stop and lap-time feeds ------------------------------------------------
+
+
+def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stops per race and driver from the processed pit stops after the last batch."""
+    return analysis.pit_stop_summary(processed_table("pit_stops")(spark, raw_dir))
+
+
+def lap_time_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lap-time figures per race and driver from the processed lap times after the last batch."""
+    return analysis.lap_time_summary(processed_table("lap_times")(spark, raw_dir))

@@ -123,6 +123,32 @@ def team_career_totals(race_results: DataFrame) -> DataFrame:
     return career_totals(race_results, "team", "starts")
 
 
+def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
+    """Per race and driver: number of stops, total and shortest stop time in milliseconds.
+
+    One aggregation on (race, driver), combined map-side; a race's stops never form a hot key.
+    """
+    return pit_stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.sum("milliseconds").cast("bigint").alias("total_ms"),
+        F.min("milliseconds").alias("fastest_ms"),
+    )
+
+
+def lap_time_summary(lap_times: DataFrame) -> DataFrame:
+    """Per race and driver: laps timed, fastest, slowest and mean lap in milliseconds, and the
+    spread (population standard deviation).  Grouping includes the race, so the driver who
+    starts every race is split over all races."""
+    ms = F.col("milliseconds")
+    return lap_times.groupBy("race_id", "driver_id").agg(
+        F.count(ms).alias("laps"),
+        F.min(ms).alias("fastest_ms"),
+        F.max(ms).alias("slowest_ms"),
+        F.avg(ms.cast("double")).alias("mean_ms"),
+        F.stddev_pop(ms.cast("double")).alias("spread_ms"),
+    )
+
+
 # --------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw feed tables as views named after the feeds), stating the
 # analyses over the reports after the last batch.  Tests compare the functions above with it.
@@ -194,3 +220,26 @@ SELECT r.* FROM race_results r
 JOIN latest l ON r.race_year = l.race_year AND r.race_name = l.race_name
 ORDER BY r.points DESC NULLS LAST
 """)
+
+PIT_STOP_SUMMARY_SQL = f"""
+WITH kept AS (SELECT DISTINCT * FROM pit_stops),
+latest AS (
+  SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, stop) AS l FROM kept)
+  WHERE raceId IS NULL OR driverId IS NULL OR stop IS NULL OR file_date = l
+)
+SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops,
+       CAST(sum(milliseconds) AS BIGINT) AS total_ms, min(milliseconds) AS fastest_ms
+FROM latest GROUP BY raceId, driverId
+"""
+
+LAP_TIME_SUMMARY_SQL = f"""
+WITH kept AS (SELECT DISTINCT * FROM lap_times),
+latest AS (
+  SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, lap) AS l FROM kept)
+  WHERE raceId IS NULL OR driverId IS NULL OR lap IS NULL OR file_date = l
+)
+SELECT raceId AS race_id, driverId AS driver_id, count(milliseconds) AS laps,
+       min(milliseconds) AS fastest_ms, max(milliseconds) AS slowest_ms,
+       avg(milliseconds) AS mean_ms, stddev_pop(milliseconds) AS spread_ms
+FROM latest GROUP BY raceId, driverId
+"""

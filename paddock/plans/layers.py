@@ -136,14 +136,17 @@ class Layers:
                     self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
 
     def register(self, names: tuple[str, ...] = HISTORY_TABLES) -> None:
-        """Name the stored tables in the catalog (external tables over their paths)."""
+        """Name the stored tables in the catalog: external tables over their paths, with their
+        partition column, and partitions discovered from the folders."""
         for name in names:
             t = self.table(name)
             if not t.exists():
                 continue
             db = self.processed_db if name in PROCESSED_DDL else self.presentation_db
-            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-            self.spark.catalog.createTable(f"`{db}`.`{name}`", path=t.path, source="parquet",
-                                           schema=t._storage_schema())
+            full = f"`{db}`.`{name}`"
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in t._storage_schema().fields)
+            parts = f" PARTITIONED BY (`{t.partition_by}`)" if t.partition_by else ""
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+            self.spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet{parts} LOCATION '{t.path}'")
             if t.partition_by is not None:
-                self.spark.catalog.recoverPartitions(f"`{db}`.`{name}`")
+                self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
