@@ -3,26 +3,32 @@
 ``rank`` semantics throughout: 1 plus the number of rows with a strictly higher score, so ties
 share a rank and the next rank skips.  A NULL score ranks after every number.
 
-A rank over a whole table is usually written ``rank().over(Window.orderBy(...))``, which moves
-every row into one task.  :func:`rank_global` instead cuts the score range into buckets at
-approximate quantiles, ranks inside each bucket in parallel and adds the number of rows in the
-higher buckets.  Equal scores always land in the same bucket, so ties stay exact.
+A rank is usually written ``rank().over(Window.partitionBy(g).orderBy(...))``, which puts every
+row of a group in one task; with no group at all, every row of the table.  :func:`rank_split`
+instead cuts the score range into buckets at approximate quantiles, ranks inside each (group,
+bucket) in parallel and adds the number of the group's rows in higher buckets.  Equal scores
+always land in the same bucket, so ties stay exact, and a hot group is spread over as many
+tasks as it has buckets.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.session import materialize
 
-# Rows per bucket the global rank aims at; buckets are ranked in parallel.
+# Rows per bucket the split rank aims at; buckets are ranked in parallel.
 ROWS_PER_RANK_BUCKET = 200_000
 MAX_RANK_BUCKETS = 1024
 
 
 def rank_within(df: DataFrame, by: list[str], score: str, out: str = "rank") -> DataFrame:
-    """Rank rows inside each ``by`` group, highest ``score`` first (one shuffle on ``by``)."""
+    """Rank rows inside each ``by`` group, highest ``score`` first (one shuffle on ``by``).
+
+    For inputs whose groups are bounded, such as the seasons one batch touches."""
     w = Window.partitionBy(*by).orderBy(F.col(score).desc_nulls_last())
     return df.withColumn(out, F.rank().over(w).cast("int"))
 
@@ -35,14 +41,19 @@ def _bucket_bounds(df: DataFrame, score: str, buckets: int) -> list[float]:
     return sorted(set(b for b in bounds if b is not None))
 
 
-def rank_global(df: DataFrame, score: str, out: str = "rank", rows_hint: int | None = None) -> DataFrame:
-    """Rank every row of ``df`` by ``score`` descending, without a single-task window.
+def rank_split(df: DataFrame, score: str, out: str = "rank", by: list[str] | None = None,
+               rows_hint: int | None = None) -> DataFrame:
+    """Rank rows by ``score`` descending inside each ``by`` group (the whole table when
+    ``by`` is empty) without putting a group, or the table, into one task.
 
-    Buckets come from approximate quantiles of ``score`` (a bounded list of numbers on the
-    driver); bucket ``b`` holds scores in ``(bound[b-1], bound[b]]`` counted from the top, so
-    equal scores share a bucket.  The per-bucket counts are one row per bucket.
-    ``rows_hint`` sizes the buckets; without it a count is taken.
+    Buckets come from approximate quantiles of ``score`` over all rows (a bounded list of
+    numbers on the driver); bucket ``b`` holds scores in ``(bound[b-1], bound[b]]`` counted
+    from the top, so equal scores share a bucket.  Per (group, bucket) sizes are summed over
+    the higher buckets of the same group and added to the rank inside the bucket.  Below
+    ``ROWS_PER_RANK_BUCKET`` rows there is one bucket and this is a plain window.  ``rows_hint``
+    sizes the buckets; without it the input is saved once and counted.
     """
+    by = list(by or [])
     if rows_hint is None:
         # The count, the quantiles and the ranking all read the input: save it once.
         df = materialize(df)
@@ -62,18 +73,30 @@ def rank_global(df: DataFrame, score: str, out: str = "rank", rows_hint: int | N
         bucket = F.when(s.isNull(), F.lit(1)).otherwise(F.lit(0))
     tagged = df.withColumn("_bucket", bucket.cast("int"))
     local = tagged.withColumn(
-        "_local", F.rank().over(Window.partitionBy("_bucket").orderBy(s.desc_nulls_last())))
-    # Bucket sizes come from the ranked rows, so both read one shuffle of the input.
-    sizes = local.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: a running sum over at most MAX_RANK_BUCKETS + 2 rows.
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    )
-    ranked = local.join(F.broadcast(offsets), "_bucket")
-    return ranked.withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int")) \
-        .drop("_bucket", "_local", "_offset")
+        "_local", F.rank().over(Window.partitionBy(*by, "_bucket").orderBy(s.desc_nulls_last())))
+    # Bucket sizes come from the ranked rows, so both read one shuffle of the input.  One row
+    # per (group, bucket): at most MAX_RANK_BUCKETS + 2 rows per group.
+    sizes = local.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    higher = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_bucket", F.sum("_size").over(higher).alias("_offset"))
+    if by:
+        # Null-safe on the group columns: a NULL group is one group.
+        o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in by],
+                           F.col("_bucket").alias("_o_bucket"), "_offset")
+        cond = reduce(lambda a, b: a & b,
+                      [local[c].eqNullSafe(o[f"_o_{c}"]) for c in by]
+                      + [local["_bucket"] == o["_o_bucket"]])
+        ranked = local.join(o, cond).drop("_o_bucket", *[f"_o_{c}" for c in by])
+    else:
+        # Without groups the offsets are one row per bucket, a proven small side.
+        ranked = local.join(F.broadcast(offsets), "_bucket")
+    rank = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int")
+    return ranked.withColumn(out, rank).drop("_bucket", "_local", "_offset")
+
+
+def rank_global(df: DataFrame, score: str, out: str = "rank", rows_hint: int | None = None) -> DataFrame:
+    """Rank every row of ``df`` by ``score`` descending, without a single-task window."""
+    return rank_split(df, score, out, None, rows_hint)
 
 
 def top_k_threshold(df: DataFrame, score: str, k: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import is_win, position_score, truncate_to_int
-from paddock.operators.rank import rank_within
+from paddock.operators.rank import rank_split, rank_within
 from paddock.operators.upsert import (
     merge_columns,
     replay_column_merge,
@@ -93,27 +93,35 @@ def race_results_as_of(feeds, file_date: str, load_time: Column | None = None) -
     return kept.withColumn("created_date", now.cast("timestamp"))
 
 
+def _nulls_last(value):
+    return (value is None, value)
+
+
 def update_race_results(layers: Layers, file_date: str, load_time: Column,
-                        redo: bool = False) -> list:
-    """Upsert batch ``file_date`` into the stored race_results; returns the seasons it touched.
+                        redo: bool = False) -> tuple[list, list]:
+    """Upsert batch ``file_date`` into the stored race_results; returns the seasons it touched
+    and, among them, those that may have lost all their rows.
 
     Reads only the batch's rows of processed results (a filter on ``file_date``) and the
     dimension tables as loaded from this batch.  Touched seasons are those of the batch's rows
-    and of the stored rows they replace (a race can change season between snapshots); both are
-    short lists, one value per season.
+    and of the stored rows they replace (a race can change season between snapshots).  Both
+    lists hold one value per season and come from one small aggregate.
     """
     results = layers.table("results").read().where(F.col("file_date") == F.lit(file_date))
     dims = [layers.table(n).read() for n in ("races", "circuits", "drivers", "constructors")]
     src = widen_results(results, *dims, by_batch=False) \
         .withColumn("created_date", load_time.cast("timestamp"))
     table = layers.table("race_results")
-    seasons = {r[0] for r in src.select("race_year").distinct().collect()}
+    seasons = src.select("race_year", F.lit(True).alias("_new"))
     if table.exists():
         keys = src.select(*RACE_RESULTS_KEYS).where(F.col("driver_name").isNotNull()).distinct()
         replaced = table.read().join(keys, list(RACE_RESULTS_KEYS), "left_semi")
-        seasons |= {r[0] for r in replaced.select("race_year").distinct().collect()}
+        seasons = seasons.unionByName(replaced.select("race_year", F.lit(False).alias("_new")))
+    found = seasons.groupBy("race_year").agg(F.max("_new").alias("_new")).collect()
     upsert_rows(table, src, RACE_RESULTS_KEYS, redo_batch=file_date if redo else None)
-    return sorted(seasons, key=lambda v: (v is None, v))
+    touched = sorted((r[0] for r in found), key=_nulls_last)
+    emptied = sorted((r[0] for r in found if not r[1]), key=_nulls_last)
+    return touched, emptied
 
 
 def rebuild_race_results(feeds, file_date: str) -> DataFrame:
@@ -132,36 +140,40 @@ def rebuild_race_results(feeds, file_date: str) -> DataFrame:
 
 
 def standings(rows: DataFrame, entity: str, with_nationality: bool,
-              extra_keys: tuple[str, ...] = ()) -> DataFrame:
+              extra_keys: tuple[str, ...] = (), split_hot: bool = True) -> DataFrame:
     """Season totals per ``entity`` with a rank by points inside the season.
 
     ``total_points`` sums points, ``wins`` counts first places, ``nationality`` (drivers only)
     is the greatest non-NULL value; ties in points share a rank and wins do not break them.
-    ``extra_keys`` (such as a batch date) are grouped and ranked over as well.
+    ``extra_keys`` (such as a batch date) are grouped and ranked over as well.  With
+    ``split_hot`` a season holding a large share of all rows is ranked by many tasks
+    (:func:`rank_split`); without it, one window per season.
     """
     aggs = [F.sum("points").alias("total_points"), F.sum(is_win("position")).cast("bigint").alias("wins")]
     if with_nationality:
         aggs.append(F.max("driver_nationality").alias("nationality"))
     totals = rows.groupBy(*extra_keys, "race_year", entity).agg(*aggs)
+    if split_hot:
+        return rank_split(totals, "total_points", "rank", by=[*extra_keys, "race_year"])
     return rank_within(totals, [*extra_keys, "race_year"], "total_points")
 
 
-def driver_standings(race_results: DataFrame) -> DataFrame:
-    out = standings(race_results, "driver_name", True)
+def driver_standings(race_results: DataFrame, split_hot: bool = True) -> DataFrame:
+    out = standings(race_results, "driver_name", True, split_hot=split_hot)
     return out.select("race_year", "driver_name", "total_points", "wins", "nationality", "rank")
 
 
-def constructor_standings(race_results: DataFrame) -> DataFrame:
-    out = standings(race_results, "team", False)
+def constructor_standings(race_results: DataFrame, split_hot: bool = True) -> DataFrame:
+    out = standings(race_results, "team", False, split_hot=split_hot)
     return out.select("race_year", "team", "total_points", "wins", "rank")
 
 
-def update_season_standings(layers: Layers, seasons: list) -> None:
+def update_season_standings(layers: Layers, seasons: list, maybe_emptied: list = ()) -> None:
     """Recompute both standings for the listed seasons from the stored race_results and
     replace those seasons' partitions; other seasons are not read or written.
 
-    A season left with no rows cannot be emptied by a partition rewrite, so then both
-    standings are rebuilt in full from race_results instead.
+    A season left with no rows cannot be emptied by a partition rewrite, so when one of
+    ``maybe_emptied`` has no rows left both standings are rebuilt in full instead.
     """
     if not seasons:
         return
@@ -171,8 +183,10 @@ def update_season_standings(layers: Layers, seasons: list) -> None:
     if len(non_null) < len(seasons):
         cond = cond | F.col("race_year").isNull()
     rows = stored.where(cond)
-    present = {r[0] for r in rows.select("race_year").distinct().collect()}
-    full = bool(set(seasons) - present)
+    full = False
+    if maybe_emptied:
+        present = {r[0] for r in rows.select("race_year").distinct().collect()}
+        full = bool(set(maybe_emptied) - present)
     source = stored if full else rows
     for name, build in (("driver_standings", driver_standings),
                         ("constructor_standings", constructor_standings)):
@@ -180,7 +194,8 @@ def update_season_standings(layers: Layers, seasons: list) -> None:
         if full:
             table.replace(build(source))
         else:
-            table.replace_partitions(build(source))
+            # A batch touches a few seasons; each is ranked by one window.
+            table.replace_partitions(build(source, split_hot=False))
 
 
 def batch_scope_standings(sources: DataFrame, entity: str) -> DataFrame:
@@ -199,7 +214,7 @@ def update_batch_scope_standings(layers: Layers, batch_source: DataFrame, file_d
     """Per-batch job of the batch-scoped standings: total this batch, upsert by season."""
     for entity, name in (("driver_name", "driver_standings_batch_scope"),
                          ("team", "constructor_standings_batch_scope")):
-        per_batch = standings(batch_source, entity, entity == "driver_name")
+        per_batch = standings(batch_source, entity, entity == "driver_name", split_hot=False)
         upsert_rows(layers.table(name), per_batch.withColumn("file_date", F.lit(file_date)),
                     (entity, "race_year"))
 
