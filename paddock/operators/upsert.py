@@ -89,6 +89,7 @@ def upsert_rows(
     batch_col: str = "file_date",
     sort_by: Sequence[str] | None = None,
     materialize_source: bool = False,
+    touched: list | None = None,
 ) -> None:
     """Upsert ``source`` into ``table`` on ``keys``: matched rows are replaced, new keys are
     inserted, all other stored rows stay.  Creates the table on first load.
@@ -98,6 +99,7 @@ def upsert_rows(
     that this batch inserted are dropped first, as they would otherwise be inserted twice.
     ``materialize_source`` saves the replayed source once when it is costly to recompute (a
     run of many batches), since listing touched partitions and the write both read it.
+    ``touched`` lists the partitions the source writes when the caller already knows them.
     """
     source = replay_upserts(source, keys, batch_col)
     if materialize_source and table.exists():
@@ -108,7 +110,8 @@ def upsert_rows(
     if not table.exists():
         table.replace(source, sort_cols)
         return
-    touched = table.touched_partitions(source)
+    if touched is None:
+        touched = table.touched_partitions(source)
     if touched is not None and not touched:
         return
     target = table.read_partitions(touched)

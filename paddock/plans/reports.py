@@ -112,15 +112,25 @@ def update_race_results(layers: Layers, file_date: str, load_time: Column,
     src = widen_results(results, *dims, by_batch=False) \
         .withColumn("created_date", load_time.cast("timestamp"))
     table = layers.table("race_results")
-    seasons = src.select("race_year", F.lit(True).alias("_new"))
-    if table.exists():
+    # One small aggregate lists the batch's seasons, the seasons of the rows it replaces and
+    # the partitions it writes.
+    found = src.select(F.lit("new").alias("_kind"), F.col("race_year").cast("bigint").alias("_v"))
+    found = found.unionByName(src.select(F.lit("part").alias("_kind"),
+                                         table.partition_value().alias("_v")))
+    exists = table.exists()
+    if exists:
         keys = src.select(*RACE_RESULTS_KEYS).where(F.col("driver_name").isNotNull()).distinct()
         replaced = table.read().join(keys, list(RACE_RESULTS_KEYS), "left_semi")
-        seasons = seasons.unionByName(replaced.select("race_year", F.lit(False).alias("_new")))
-    found = seasons.groupBy("race_year").agg(F.max("_new").alias("_new")).collect()
-    upsert_rows(table, src, RACE_RESULTS_KEYS, redo_batch=file_date if redo else None)
-    touched = sorted((r[0] for r in found), key=_nulls_last)
-    emptied = sorted((r[0] for r in found if not r[1]), key=_nulls_last)
+        found = found.unionByName(replaced.select(F.lit("old").alias("_kind"),
+                                                  F.col("race_year").cast("bigint").alias("_v")))
+    rows = found.distinct().collect()
+    new = {r[1] for r in rows if r[0] == "new"}
+    old = {r[1] for r in rows if r[0] == "old"}
+    parts = [r[1] for r in rows if r[0] == "part"]
+    upsert_rows(table, src, RACE_RESULTS_KEYS, redo_batch=file_date if redo else None,
+                touched=parts if exists else None)
+    touched = sorted(new | old, key=_nulls_last)
+    emptied = sorted(old - new, key=_nulls_last)
     return touched, emptied
 
 
