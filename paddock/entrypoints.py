@@ -88,7 +88,10 @@ def constructor_standings_batch_scope(spark: SparkSession, raw_dir: str) -> Data
 
 
 def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    rr = race_results_table(spark, raw_dir)
+    from paddock.session import materialize
+
+    # Both standings read the reporting table: build it once.
+    rr = materialize(race_results_table(spark, raw_dir))
     return analysis.season_champions(reports.driver_standings(rr), reports.constructor_standings(rr))
 
 
@@ -116,12 +119,12 @@ def _reports_before_last(spark: SparkSession, raw_dir: str, name: str):
     """Processed tables after the last batch, and report ``name`` stored as it stood after the
     batch before the last (written in one pass), ready for the last batch's own job."""
     from paddock.plans.ingest import load_history
-    from paddock.sources.feeds import FEEDS
 
     feeds = _feeds(spark, raw_dir)
     dates = feeds.dates()
     layers = _layers(spark, name)
-    for feed in FEEDS:
+    # The feeds the report reads: results and the dimensions it joins.
+    for feed in ("results", "races", "circuits", "drivers", "constructors"):
         load_history(layers, feeds, feed, dates[-1])
     if len(dates) > 1:
         before = {"race_results": reports.race_results_as_of,
@@ -362,12 +365,13 @@ def audit_unmatched_results(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def audit_dimension_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Changes in the drivers snapshot between the first and the last batch."""
+    """Changes in the teams snapshot between the first and the last batch (teams are the
+    dimension that gets renamed)."""
     from paddock.plans import audits
 
     feeds = _feeds(spark, raw_dir)
-    return audits.dimension_changes(feeds.batch("drivers", first_batch(feeds)),
-                                    feeds.batch("drivers", last_batch(feeds)), "drivers")
+    return audits.dimension_changes(feeds.batch("constructors", first_batch(feeds)),
+                                    feeds.batch("constructors", last_batch(feeds)), "constructors")
 
 
 def audit_late_corrections(spark: SparkSession, raw_dir: str) -> DataFrame:

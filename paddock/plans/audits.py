@@ -294,30 +294,51 @@ SELECT * FROM (
 """)
 
 
-def _driver_values_sql(alias: str) -> str:
-    cols = [("driverRef", "driverRef"), ("number", "CAST(number AS VARCHAR)"), ("code", "code"),
-            ("name.forename", "name.forename"), ("name.surname", "name.surname"),
-            ("dob", "strftime(dob, '%Y-%m-%d')"), ("nationality", "nationality"), ("url", "url")]
+def _snapshot_values_sql(feed: str, alias: str) -> str:
+    spec = FEEDS[feed]
+    parts = []
+    for f in spec.schema.fields:
+        if f.name == spec.id_column:
+            continue
+        t = f.dataType.simpleString()
+        if f.name == "name" and feed == "drivers":
+            parts += [("name.forename", "name.forename"), ("name.surname", "name.surname")]
+        elif t == "double":
+            parts.append((f.name, f"rtrim(rtrim(CAST(CAST({f.name} AS DECIMAL(38,12)) AS VARCHAR), '0'), '.')"))
+        elif t == "date":
+            parts.append((f.name, f"strftime({f.name}, '%Y-%m-%d')"))
+        elif t == "string":
+            parts.append((f.name, f.name))
+        else:
+            parts.append((f.name, f"CAST({f.name} AS VARCHAR)"))
     return "\nUNION ALL ".join(
-        f"SELECT driverId AS id, '{c}' AS col, {e} AS val FROM {alias}" for c, e in cols)
+        f"SELECT {spec.id_column} AS id, '{c}' AS col, {e} AS val FROM {alias}" for c, e in parts)
 
 
-AUDIT_DIMENSION_CHANGES_SQL = f"""
-WITH a AS (SELECT DISTINCT * EXCLUDE (file_date) FROM drivers WHERE file_date = {FIRST_BATCH_SQL}),
-b AS (SELECT DISTINCT * EXCLUDE (file_date) FROM drivers
+def dimension_changes_sql(feed: str) -> str:
+    """Reference SQL of :func:`dimension_changes` for ``feed``, first batch against last."""
+    id_col = FEEDS[feed].id_column
+    return f"""
+WITH a AS (SELECT DISTINCT * EXCLUDE (file_date) FROM {feed} WHERE file_date = {FIRST_BATCH_SQL}),
+b AS (SELECT DISTINCT * EXCLUDE (file_date) FROM {feed}
       WHERE file_date = {reports.LAST_BATCH_SQL}),
-la AS ({_driver_values_sql("a")}),
-lb AS ({_driver_values_sql("b")})
+la AS ({_snapshot_values_sql(feed, "a")}),
+lb AS ({_snapshot_values_sql(feed, "b")})
 SELECT la.id, la.col AS "column", la.val AS old_value, lb.val AS new_value
 FROM la JOIN lb ON la.id = lb.id AND la.col = lb.col
 WHERE la.val IS DISTINCT FROM lb.val
 UNION ALL
 SELECT COALESCE(x.id, y.id) AS id, '*' AS "column", NULL AS old_value, NULL AS new_value
-FROM (SELECT DISTINCT driverId AS id FROM a) x FULL JOIN (SELECT DISTINCT driverId AS id FROM b) y
+FROM (SELECT DISTINCT {id_col} AS id FROM a) x FULL JOIN (SELECT DISTINCT {id_col} AS id FROM b) y
   ON x.id = y.id
 WHERE x.id IS NULL OR y.id IS NULL
 """
 
+
+AUDIT_DIMENSION_CHANGES_SQL = dimension_changes_sql("constructors")
+DRIVER_CHANGES_SQL = dimension_changes_sql("drivers")
+CIRCUIT_CHANGES_SQL = dimension_changes_sql("circuits")
+
 AUDIT_LATE_CORRECTIONS_SQL = reports.with_report_state(f"""
 , before AS (
   SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY result_id, race_id) AS latest
