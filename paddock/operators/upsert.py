@@ -90,6 +90,7 @@ def upsert_rows(
     sort_by: Sequence[str] | None = None,
     materialize_source: bool = False,
     touched: list | None = None,
+    many_batches: bool = True,
 ) -> None:
     """Upsert ``source`` into ``table`` on ``keys``: matched rows are replaced, new keys are
     inserted, all other stored rows stay.  Creates the table on first load.
@@ -100,8 +101,10 @@ def upsert_rows(
     ``materialize_source`` saves the replayed source once when it is costly to recompute (a
     run of many batches), since listing touched partitions and the write both read it.
     ``touched`` lists the partitions the source writes when the caller already knows them.
+    ``many_batches=False`` says the source is one batch, which needs no replay among batches.
     """
-    source = replay_upserts(source, keys, batch_col)
+    if many_batches:
+        source = replay_upserts(source, keys, batch_col)
     if materialize_source and table.exists():
         from paddock.session import materialize
 

@@ -62,7 +62,7 @@ def load_facts(layers: Layers, raw_batches: DataFrame, feed: str, data_source: s
     keys = FACT_KEYS[feed]
     rows = processed_rows(raw_batches, feed, data_source, load_time)
     upsert_rows(layers.table(feed), rows, keys, redo_batch=redo_batch,
-                materialize_source=many_batches)
+                materialize_source=many_batches, many_batches=many_batches)
 
 
 def load_feed(layers: Layers, feeds, feed: str, file_date: str, data_source: str = "",

@@ -128,7 +128,7 @@ def update_race_results(layers: Layers, file_date: str, load_time: Column,
     old = {r[1] for r in rows if r[0] == "old"}
     parts = [r[1] for r in rows if r[0] == "part"]
     upsert_rows(table, src, RACE_RESULTS_KEYS, redo_batch=file_date if redo else None,
-                touched=parts if exists else None)
+                touched=parts if exists else None, many_batches=False)
     touched = sorted(new | old, key=_nulls_last)
     emptied = sorted(old - new, key=_nulls_last)
     return touched, emptied
@@ -226,7 +226,7 @@ def update_batch_scope_standings(layers: Layers, batch_source: DataFrame, file_d
                          ("team", "constructor_standings_batch_scope")):
         per_batch = standings(batch_source, entity, entity == "driver_name", split_hot=False)
         upsert_rows(layers.table(name), per_batch.withColumn("file_date", F.lit(file_date)),
-                    (entity, "race_year"))
+                    (entity, "race_year"), many_batches=False)
 
 
 # --------------------------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from paddock.functions.columns import (
 
 
 def test_race_start_accepts_only_exact_times(spark):
+    # made-up race days and start times, including the malformed ones feeds send
     rows = [
         ("2025-03-02", "15:00:00", dt.datetime(2025, 3, 2, 15, 0, 0)),
         ("2025-03-02", "23:59:59", dt.datetime(2025, 3, 2, 23, 59, 59)),
@@ -53,6 +54,7 @@ def test_null_tokens_and_numbers(spark):
 
 
 def test_name_is_null_when_a_part_is_null(spark):
+    # made-up names for the test
     df = spark.createDataFrame([("Ana", "Ruiz"), (None, "Ruiz"), ("Ana", " Ruiz")], "f string, s string")
     assert [r[0] for r in df.select(join_name("f", "s")).collect()] == ["Ana Ruiz", None, "Ana  Ruiz"]
 

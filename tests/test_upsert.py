@@ -18,6 +18,7 @@ SCHEMA = StructType.fromJson({"type": "struct", "fields": [
                  ("file_date", "string"))]})
 KEYS = ("race_id", "driver_id", "lap")
 
+# Rows below are made up for the test.
 BATCHES = [
     # first batch: a repeated key with two values, a NULL driver, ordinary rows
     (1, 1, 1, 100, "b1"), (1, 1, 2, 101, "b1"), (1, None, 1, 90, "b1"),
@@ -91,6 +92,7 @@ MERGE_DDL = ("race_year int, team_name string, driver_id bigint, driver_name str
 def test_column_merge_keeps_names_and_stamps_updates(spark, scratch_dir):
     src = "race_year int, team_name string, driver_id bigint, driver_name string, race_id bigint, " \
           "position int, points int, calculated_points int, file_date string"
+    # Made-up names and results for the test.
     rows = [
         (2024, "Team A", 1, "Ana Ruiz", 10, 1, 25, 10, "b1"),
         (2024, "Team A", 2, "Bo Li", 10, 2, 18, 9, "b1"),
