@@ -405,3 +405,19 @@ def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 def lap_time_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lap-time figures per race and driver from the processed lap times after the last batch."""
     return analysis.lap_time_summary(processed_table("lap_times")(spark, raw_dir))
+
+
+def register_report_views(spark: SparkSession, raw_dir: str) -> list[str]:
+    """Name the reports after the last batch as session views, for analysts' SQL:
+    ``race_results``, ``driver_standings``, ``constructor_standings`` and
+    ``calculated_race_results``.  Returns the view names."""
+    rr = race_results_table(spark, raw_dir)
+    views = {
+        "race_results": rr,
+        "driver_standings": reports.driver_standings(rr),
+        "constructor_standings": reports.constructor_standings(rr),
+        "calculated_race_results": scored_table(spark, raw_dir),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
