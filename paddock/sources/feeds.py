@@ -265,9 +265,13 @@ class TableFeeds:
 
     def dates(self, feed: str = "races") -> list[str]:
         """Distinct batch dates of a feed.  The snapshot feeds are sent in every batch, so the
-        races feed lists every batch; the result is one small string per batch."""
-        rows = self.all(feed).select("file_date").distinct().collect()
-        return sorted(r[0] for r in rows if r[0] is not None)
+        races feed lists every batch; the result is one small string per batch, looked up
+        once per feed."""
+        cache = self.__dict__.setdefault("_dates", {})
+        if feed not in cache:
+            rows = self.all(feed).select("file_date").distinct().collect()
+            cache[feed] = sorted(r[0] for r in rows if r[0] is not None)
+        return list(cache[feed])
 
     def latest_date(self) -> str:
         """The most recent batch date across the snapshot feeds."""
