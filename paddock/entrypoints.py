@@ -407,6 +407,12 @@ def lap_time_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analysis.lap_time_summary(processed_table("lap_times")(spark, raw_dir))
 
 
+def qualifying_vs_finish(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Qualifying place against finishing place per race and driver, after the last batch."""
+    return analysis.qualifying_vs_finish(processed_table("qualifying")(spark, raw_dir),
+                                         processed_table("results")(spark, raw_dir))
+
+
 def register_report_views(spark: SparkSession, raw_dir: str) -> list[str]:
     """Name the reports after the last batch as session views, for analysts' SQL:
     ``race_results``, ``driver_standings``, ``constructor_standings`` and

@@ -149,6 +149,27 @@ def lap_time_summary(lap_times: DataFrame) -> DataFrame:
     )
 
 
+def qualifying_vs_finish(qualifying: DataFrame, results: DataFrame) -> DataFrame:
+    """Per race and driver: qualifying place, grid slot, finishing place and places gained
+    from the grid (``grid - position``; positive means the driver moved up).
+
+    Joins processed qualifying to processed results on (race_id, driver_id); when a driver has
+    several qualifying rows for a race, the lowest ``qualify_id`` is used.  Drivers with no
+    qualifying row keep a NULL qualifying place; rows with a NULL driver are left out.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("race_id", "driver_id").orderBy(F.col("qualify_id").asc())
+    q = (qualifying.where(F.col("driver_id").isNotNull())
+         .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+         .select("race_id", "driver_id", F.col("position").alias("qualifying_position")))
+    r = results.where(F.col("driver_id").isNotNull()).select(
+        "race_id", "driver_id", "grid", F.col("position").alias("finish_position"))
+    out = r.join(q, ["race_id", "driver_id"], "left")
+    return out.select("race_id", "driver_id", "qualifying_position", "grid", "finish_position",
+                      (F.col("grid") - F.col("finish_position")).alias("places_gained"))
+
+
 # --------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw feed tables as views named after the feeds), stating the
 # analyses over the reports after the last batch.  Tests compare the functions above with it.
@@ -243,3 +264,27 @@ SELECT raceId AS race_id, driverId AS driver_id, count(milliseconds) AS laps,
        avg(milliseconds) AS mean_ms, stddev_pop(milliseconds) AS spread_ms
 FROM latest GROUP BY raceId, driverId
 """
+
+QUALIFYING_VS_FINISH_SQL = reports.with_report_state(r"""
+, processed AS (
+  SELECT * EXCLUDE (latest)
+  FROM (SELECT *, max(file_date) OVER (PARTITION BY result_id, race_id) AS latest
+        FROM results_batches)
+  WHERE file_date = latest
+), quali AS (
+  SELECT * FROM (
+    SELECT *, max(file_date) OVER (PARTITION BY qualifyId, raceId) AS latest
+    FROM (SELECT DISTINCT * FROM qualifying))
+  WHERE file_date = latest
+), first_quali AS (
+  SELECT raceId AS race_id, driverId AS driver_id, position AS qualifying_position
+  FROM (SELECT *, row_number() OVER (PARTITION BY raceId, driverId ORDER BY qualifyId) AS n
+        FROM quali WHERE driverId IS NOT NULL)
+  WHERE n = 1
+)
+SELECT r.race_id, r.driver_id, q.qualifying_position, r.grid, r.position AS finish_position,
+       r.grid - r.position AS places_gained
+FROM processed r
+LEFT JOIN first_quali q ON q.race_id = r.race_id AND q.driver_id = r.driver_id
+WHERE r.driver_id IS NOT NULL
+""")
