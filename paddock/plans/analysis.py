@@ -136,15 +136,17 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 
 
 def lap_time_summary(lap_times: DataFrame) -> DataFrame:
-    """Per race and driver: laps timed, fastest, slowest and mean lap in milliseconds, and the
-    spread (population standard deviation).  Grouping includes the race, so the driver who
-    starts every race is split over all races."""
+    """Per race and driver: laps timed, fastest, slowest, mean and median lap in milliseconds,
+    and the spread (population standard deviation).  Grouping includes the race, so the driver
+    who starts every race is split over all races; the exact median holds one race's laps of
+    one driver at a time, a bounded group."""
     ms = F.col("milliseconds")
     return lap_times.groupBy("race_id", "driver_id").agg(
         F.count(ms).alias("laps"),
         F.min(ms).alias("fastest_ms"),
         F.max(ms).alias("slowest_ms"),
         F.avg(ms.cast("double")).alias("mean_ms"),
+        F.median(ms.cast("double")).alias("median_ms"),
         F.stddev_pop(ms.cast("double")).alias("spread_ms"),
     )
 
@@ -261,7 +263,8 @@ latest AS (
 )
 SELECT raceId AS race_id, driverId AS driver_id, count(milliseconds) AS laps,
        min(milliseconds) AS fastest_ms, max(milliseconds) AS slowest_ms,
-       avg(milliseconds) AS mean_ms, stddev_pop(milliseconds) AS spread_ms
+       avg(milliseconds) AS mean_ms, median(CAST(milliseconds AS DOUBLE)) AS median_ms,
+       stddev_pop(milliseconds) AS spread_ms
 FROM latest GROUP BY raceId, driverId
 """
 
