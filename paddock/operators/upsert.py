@@ -91,6 +91,7 @@ def upsert_rows(
     materialize_source: bool = False,
     touched: list | None = None,
     many_batches: bool = True,
+    restore: DataFrame | None = None,
 ) -> None:
     """Upsert ``source`` into ``table`` on ``keys``: matched rows are replaced, new keys are
     inserted, all other stored rows stay.  Creates the table on first load.
@@ -102,6 +103,9 @@ def upsert_rows(
     run of many batches), since listing touched partitions and the write both read it.
     ``touched`` lists the partitions the source writes when the caller already knows them.
     ``many_batches=False`` says the source is one batch, which needs no replay among batches.
+    ``restore`` re-applies ``redo_batch`` from the state before it: every stored row of that
+    batch is dropped and ``restore`` (the rows the batch replaced, saved before its first
+    application) is put back before the upsert.
     """
     if many_batches:
         source = replay_upserts(source, keys, batch_col)
@@ -118,7 +122,16 @@ def upsert_rows(
     if touched is not None and not touched:
         return
     target = table.read_partitions(touched)
-    if redo_batch is not None:
+    if restore is not None and redo_batch is not None:
+        target = target.where(~F.col(batch_col).eqNullSafe(F.lit(redo_batch)))
+        back = restore.select(*table.columns)
+        if touched is not None and table.partition_by is not None:
+            back = back.where(table.partition_value().isin([v for v in touched if v is not None]))
+        # A saved row whose key is still stored was never replaced (the earlier attempt
+        # stopped before writing): keep the stored copy only.
+        back = back.join(target.select(*keys).distinct(), list(keys), "left_anti")
+        target = target.unionByName(back, allowMissingColumns=True)
+    elif redo_batch is not None:
         target = target.where(~(any_null(keys) & (F.col(batch_col) == F.lit(redo_batch))))
     kept = target.join(source.select(*keys).where(~any_null(keys)).distinct(), list(keys), "left_anti")
     table.replace_partitions(kept.unionByName(source, allowMissingColumns=True), sort_cols)

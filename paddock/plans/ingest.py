@@ -53,7 +53,7 @@ def load_snapshot(layers: Layers, raw_batch: DataFrame, feed: str, data_source:
 
 def load_facts(layers: Layers, raw_batches: DataFrame, feed: str, data_source: str = "",
                load_time: Column | None = None, redo_batch: str | None = None,
-               many_batches: bool = False) -> None:
+               many_batches: bool = False, restore: DataFrame | None = None) -> None:
     """Upsert one batch, or a run of batches in date order, into a fact table.
 
     Creates the table on first load.  Only the race partitions the batch touches are read and
@@ -62,7 +62,7 @@ def load_facts(layers: Layers, raw_batches: DataFrame, feed: str, data_source: s
     keys = FACT_KEYS[feed]
     rows = processed_rows(raw_batches, feed, data_source, load_time)
     upsert_rows(layers.table(feed), rows, keys, redo_batch=redo_batch,
-                materialize_source=many_batches, many_batches=many_batches)
+                materialize_source=many_batches, many_batches=many_batches, restore=restore)
 
 
 def load_feed(layers: Layers, feeds, feed: str, file_date: str, data_source: str = "",
