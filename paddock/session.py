@@ -27,18 +27,27 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``)."""
-    value = None
+    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
+
+    If the setting names a folder the context does not use yet, the context is pointed at it.
+    A session without one falls back to a folder under the session's warehouse
+    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
+    """
     try:
-        value = spark.sparkContext.getCheckpointDir()
+        current = spark.sparkContext.getCheckpointDir()
     except Exception:
-        value = None
-    if not value:
-        value = spark.conf.get("spark.checkpoint.dir", None)
+        current = None
+    if current:
+        return current.rstrip("/")
+    value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
-    return value.rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        value = warehouse.rstrip("/") + "/_paddock_work"
+    spark.sparkContext.setCheckpointDir(value)
+    return (spark.sparkContext.getCheckpointDir() or value).rstrip("/")
 
 
 def workspace(spark: SparkSession, name: str) -> str:
@@ -50,6 +59,7 @@ def materialize(df):
     """Save ``df`` under the checkpoint folder and continue from the saved rows.
 
     Used where a result feeds several later steps (a count, quantiles and a join, say), so
-    the work behind it runs once, and its lineage is cut.  Needs ``spark.checkpoint.dir``.
+    the work behind it runs once, and its lineage is cut.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
