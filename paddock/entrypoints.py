@@ -118,18 +118,24 @@ def latest_race_classification(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _reports_before_last(spark: SparkSession, raw_dir: str, name: str):
     """Processed tables after the last batch, and report ``name`` stored as it stood after the
     batch before the last (written in one pass), ready for the last batch's own job."""
+    from concurrent.futures import ThreadPoolExecutor
+
     from paddock.plans.ingest import load_history
 
     feeds = _feeds(spark, raw_dir)
     dates = feeds.dates()
     layers = _layers(spark, name)
-    # The feeds the report reads: results and the dimensions it joins.
-    for feed in ("results", "races", "circuits", "drivers", "constructors"):
-        load_history(layers, feeds, feed, dates[-1])
+    before = {"race_results": reports.race_results_as_of,
+              "calculated_race_results": reports.calculated_race_results_as_of}[name]
+    # The feeds the report reads (results and the dimensions it joins) and the report before
+    # the last batch are independent writes: run them as concurrent jobs.
+    steps = [lambda f=f: load_history(layers, feeds, f, dates[-1])
+             for f in ("results", "races", "circuits", "drivers", "constructors")]
     if len(dates) > 1:
-        before = {"race_results": reports.race_results_as_of,
-                  "calculated_race_results": reports.calculated_race_results_as_of}[name]
-        layers.table(name).replace(before(feeds, dates[-2]))
+        steps.append(lambda: layers.table(name).replace(before(feeds, dates[-2])))
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
     return layers, dates[-1]
 
 
