@@ -179,7 +179,7 @@ CONFORM = {
     "qualifying": conform_qualifying,
 }
 
-# Merge keys of the fact tables, and the table each fact feed is stored partitioned by.
+# Merge keys of the processed fact tables.
 FACT_KEYS = {
     "results": ("result_id", "race_id"),
     "pit_stops": ("race_id", "driver_id", "stop"),

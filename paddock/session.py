@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and where jobs may write scratch tables.
+"""Where jobs write stored and intermediate tables.
 
 Jobs never pick a machine-local folder: intermediate and stored tables go under the shared
 folder the cluster names in ``spark.checkpoint.dir`` (also the target of ``checkpoint()``).
@@ -10,21 +10,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects; a cluster's own settings for the rest are left alone.
-JOB_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.filterPushdown": "true",
-}
-
-
-def apply_job_settings(spark: SparkSession) -> None:
-    for key, value in JOB_SETTINGS.items():
-        spark.conf.set(key, value)
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
