@@ -124,3 +124,29 @@ def test_column_merge_keeps_names_and_stamps_updates(spark, scratch_dir):
         for c in ("race_year", "team_name", "driver_name", "position", "points", "calculated_points"):
             assert rep[k][c] == got[k][c]
         assert (rep[k].updated_date is None) == (got[k].updated_date is None)
+
+
+def test_an_empty_snapshot_batch_empties_the_table(spark, sf_dir, scratch_dir):
+    from paddock.plans.ingest import load_feed, load_snapshot
+    from paddock.plans.layers import Layers
+    from paddock.sources.feeds import TableFeeds
+
+    feeds = TableFeeds(spark, sf_dir)
+    layers = Layers(spark, scratch_dir)
+    load_feed(layers, feeds, "races", feeds.dates()[0])
+    assert layers.table("races").read().count() > 0
+    load_snapshot(layers, feeds.batch("races", "1900-01-01"), "races")
+    assert layers.table("races").read().count() == 0
+
+
+def test_a_fact_batch_with_no_rows_leaves_the_table(spark, sf_dir, scratch_dir):
+    from paddock.plans.ingest import load_facts, load_feed
+    from paddock.plans.layers import Layers
+    from paddock.sources.feeds import TableFeeds
+
+    feeds = TableFeeds(spark, sf_dir)
+    layers = Layers(spark, scratch_dir)
+    load_feed(layers, feeds, "results", feeds.dates()[0])
+    before = layers.table("results").read().count()
+    load_facts(layers, feeds.batch("results", "1900-01-01"), "results")
+    assert layers.table("results").read().count() == before
