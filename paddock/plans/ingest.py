@@ -61,8 +61,11 @@ def load_facts(layers: Layers, raw_batches: DataFrame, feed: str, data_source: s
     """
     keys = FACT_KEYS[feed]
     rows = processed_rows(raw_batches, feed, data_source, load_time)
+    # Rows sorted by batch inside each file keep Parquet row-group statistics on file_date
+    # tight, so a report that reads one batch of the table skips most row groups.
     upsert_rows(layers.table(feed), rows, keys, redo_batch=redo_batch,
-                materialize_source=many_batches, many_batches=many_batches, restore=restore)
+                sort_by=["file_date", *keys], materialize_source=many_batches,
+                many_batches=many_batches, restore=restore)
 
 
 def load_feed(layers: Layers, feeds, feed: str, file_date: str, data_source: str = "",
