@@ -209,7 +209,7 @@ def update_season_standings(layers: Layers, seasons: list, maybe_emptied: list =
 
 
 def batch_scope_standings(sources: DataFrame, entity: str) -> DataFrame:
-    """Standings as the original jobs computed them: each batch totals only its own rows,
+    """Batch-scoped standings: each batch totals only its own rows,
     and a later batch replaces a season row of the same entity.  ``sources`` holds every
     batch's race_results source with its ``file_date``."""
     per_batch = standings(sources, entity, entity == "driver_name", extra_keys=("file_date",))
