@@ -198,14 +198,21 @@ def update_season_standings(layers: Layers, seasons: list, maybe_emptied: list =
         present = {r[0] for r in rows.select("race_year").distinct().collect()}
         full = bool(set(maybe_emptied) - present)
     source = stored if full else rows
-    for name, build in (("driver_standings", driver_standings),
-                        ("constructor_standings", constructor_standings)):
+
+    def write(name: str, build) -> None:
+        # A season holding a large share of all rows is ranked by many tasks (rank_split).
         table = layers.table(name)
         if full:
             table.replace(build(source))
         else:
-            # A batch touches a few seasons; each is ranked by one window.
-            table.replace_partitions(build(source, split_hot=False))
+            table.replace_partitions(build(source))
+
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(write, "driver_standings", driver_standings),
+                     pool.submit(write, "constructor_standings", constructor_standings)]:
+            done.result()
 
 
 def batch_scope_standings(sources: DataFrame, entity: str) -> DataFrame:
