@@ -1,0 +1 @@
+"""Generic table operations: stored tables, keyed upserts and merges, ranks."""

@@ -1,0 +1 @@
+"""The pipeline: conform, ingest, reports, analyses, audits and batch-by-batch history."""

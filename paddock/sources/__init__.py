@@ -1,0 +1 @@
+"""Readers for the raw feeds and their declared schemas."""
