@@ -277,6 +277,15 @@ def prepare_layers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return batches.select(F.inline(entries), "batches")
 
 
+def history_backfill(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fill empty layers with the state after the last batch in one pass per table; row counts
+    per table, equal to those of the batch-by-batch history load."""
+    from paddock.plans import history
+
+    feeds = _feeds(spark, raw_dir)
+    return history.backfill(_layers(spark, "history_backfill"), feeds)
+
+
 def full_history_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     from paddock.plans import history
 
