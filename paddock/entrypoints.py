@@ -116,20 +116,22 @@ def latest_race_classification(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _reports_before_last(spark: SparkSession, raw_dir: str, name: str):
-    """Processed tables after the last batch, and report ``name`` stored as it stood after the
-    batch before the last (written in one pass), ready for the last batch's own job."""
+    """The last batch's processed rows and snapshots, and report ``name`` stored as it stood
+    after the batch before the last (written in one pass), ready for the last batch's job."""
     from concurrent.futures import ThreadPoolExecutor
 
-    from paddock.plans.ingest import load_history
+    from paddock.plans.ingest import load_feed
 
     feeds = _feeds(spark, raw_dir)
     dates = feeds.dates()
     layers = _layers(spark, name)
     before = {"race_results": reports.race_results_as_of,
               "calculated_race_results": reports.calculated_race_results_as_of}[name]
-    # The feeds the report reads (results and the dimensions it joins) and the report before
-    # the last batch are independent writes: run them as concurrent jobs.
-    steps = [lambda f=f: load_history(layers, feeds, f, dates[-1])
+    # The last batch's job reads only that batch's processed results (the rows the batch
+    # wrote, whatever came before) and the dimension snapshots loaded from it, so those are
+    # loaded from the last batch alone.  They and the report before the last batch are
+    # independent writes: run them as concurrent jobs.
+    steps = [lambda f=f: load_feed(layers, feeds, f, dates[-1])
              for f in ("results", "races", "circuits", "drivers", "constructors")]
     if len(dates) > 1:
         steps.append(lambda: layers.table(name).replace(before(feeds, dates[-2])))
