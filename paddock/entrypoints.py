@@ -11,11 +11,17 @@ Jobs that keep stored tables write them under the session's shared folder
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.plans import analysis, reports
-from paddock.plans.ingest import processed_as_of
-from paddock.sources.feeds import TableFeeds
+from paddock.plans import analysis, audits, history, reports
+from paddock.plans.conform import CONFORM
+from paddock.plans.ingest import load_feed, load_history, processed_as_of
+from paddock.plans.layers import Layers
+from paddock.session import materialize, workspace
+from paddock.sources.feeds import FEEDS, TableFeeds
 
 
 def _feeds(spark: SparkSession, raw_dir: str) -> TableFeeds:
@@ -88,8 +94,6 @@ def constructor_standings_batch_scope(spark: SparkSession, raw_dir: str) -> Data
 
 
 def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from paddock.session import materialize
-
     # Both standings read the reporting table: build it once.
     rr = materialize(race_results_table(spark, raw_dir))
     return analysis.season_champions(reports.driver_standings(rr), reports.constructor_standings(rr))
@@ -105,8 +109,6 @@ def team_career_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def latest_race_classification(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Classification of the most recent race in the reporting table (by race time, then id)."""
-    from pyspark.sql import functions as F
-
     rr = race_results_table(spark, raw_dir)
     latest = (rr.select("race_year", "race_name", "race_date", "race_id")
               .orderBy(F.col("race_date").desc_nulls_last(), F.col("race_id").desc()).first())
@@ -118,10 +120,6 @@ def latest_race_classification(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _reports_before_last(spark: SparkSession, raw_dir: str, name: str):
     """The last batch's processed rows and snapshots, and report ``name`` stored as it stood
     after the batch before the last (written in one pass), ready for the last batch's job."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from paddock.plans.ingest import load_feed
-
     feeds = _feeds(spark, raw_dir)
     dates = feeds.dates()
     layers = _layers(spark, name)
@@ -144,8 +142,6 @@ def _reports_before_last(spark: SparkSession, raw_dir: str, name: str):
 def calculated_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The scored table after the last batch: history through the batch before it in one
     pass, then the last batch's merge job (create if missing, update score columns only)."""
-    from pyspark.sql import functions as F
-
     layers, last = _reports_before_last(spark, raw_dir, "calculated_race_results")
     reports.update_calculated_race_results(layers, last, F.current_timestamp())
     return layers.table("calculated_race_results").read()
@@ -154,8 +150,6 @@ def calculated_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
 def race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The reporting table after the last batch: history through the batch before it in one
     pass, then the last batch's upsert job, which reads only that batch's results."""
-    from pyspark.sql import functions as F
-
     layers, last = _reports_before_last(spark, raw_dir, "race_results")
     reports.update_race_results(layers, last, F.current_timestamp())
     return layers.table("race_results").read()
@@ -173,7 +167,6 @@ def rebuild_calculated_race_results(spark: SparkSession, raw_dir: str) -> DataFr
 
 def processed_table(feed: str):
     """A job returning the processed ``feed`` table after the last batch."""
-
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
         feeds = _feeds(spark, raw_dir)
         return processed_as_of(feeds, feed, last_batch(feeds))
@@ -186,15 +179,10 @@ def processed_table(feed: str):
 
 
 def _layers(spark: SparkSession, name: str):
-    from paddock.plans.layers import Layers
-    from paddock.session import workspace
-
     return Layers(spark, workspace(spark, name))
 
 
 def _load_snapshot_job(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
-    from paddock.plans.ingest import load_feed
-
     feeds = _feeds(spark, raw_dir)
     layers = _layers(spark, f"ingest_{feed}")
     load_feed(layers, feeds, feed, last_batch(feeds))
@@ -203,8 +191,6 @@ def _load_snapshot_job(spark: SparkSession, raw_dir: str, feed: str) -> DataFram
 
 def _load_facts_job(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
     """First batch creates the table; the later batches follow as one catch-up upsert."""
-    from paddock.plans.ingest import load_feed, load_history
-
     feeds = _feeds(spark, raw_dir)
     dates = feeds.dates()
     layers = _layers(spark, f"ingest_{feed}")
@@ -249,24 +235,18 @@ def ingest_qualifying(spark: SparkSession, raw_dir: str) -> DataFrame:
 def ingest_last_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Catch every feed up to the batch before the last, then load the last batch and report
     rows read and stored per feed."""
-    from paddock.plans.history import ingest_batch
-    from paddock.plans.ingest import load_history
-    from paddock.sources.feeds import FEEDS
-
     feeds = _feeds(spark, raw_dir)
     dates = feeds.dates()
     layers = _layers(spark, "ingest_batch")
     if len(dates) > 1:
         for feed in FEEDS:
             load_history(layers, feeds, feed, dates[-2])
-    return ingest_batch(layers, feeds, dates[-1])
+    return history.ingest_batch(layers, feeds, dates[-1])
 
 
 def prepare_layers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Create both layer databases (dropping them first) and list them with their locations
     and the number of batches in the raw store that they will receive."""
-    from pyspark.sql import functions as F
-
     layers = _layers(spark, "prepare_layers")
     layers.prepare(reset=True)
     feeds = _feeds(spark, raw_dir)
@@ -282,15 +262,11 @@ def prepare_layers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def history_backfill(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fill empty layers with the state after the last batch in one pass per table; row counts
     per table, equal to those of the batch-by-batch history load."""
-    from paddock.plans import history
-
     feeds = _feeds(spark, raw_dir)
     return history.backfill(_layers(spark, "history_backfill"), feeds)
 
 
 def full_history_load(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from paddock.plans import history
-
     feeds = _feeds(spark, raw_dir)
     return history.full_history_load(_layers(spark, "full_history_load"), feeds)
 
@@ -299,17 +275,12 @@ def full_history_load(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def audit_repeated_results(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from paddock.plans import audits
-
     feeds = _feeds(spark, raw_dir)
     return audits.repeated_results(feeds.batch("results", first_batch(feeds)))
 
 
 def audit_repeated_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Repeated keys of every feed in the first batch, one block of rows per feed."""
-    from paddock.plans import audits
-    from paddock.sources.feeds import FEEDS
-
     feeds = _feeds(spark, raw_dir)
     d = first_batch(feeds)
     parts = [audits.repeated_feed_keys(feeds.batch(f, d), f) for f in FEEDS]
@@ -320,23 +291,15 @@ def audit_repeated_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def audit_rows_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from paddock.plans import audits
-
     return audits.rows_per(race_results_table(spark, raw_dir), "race_id")
 
 
 def audit_rows_per_season(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from paddock.plans import audits
-
     return audits.rows_per(driver_standings(spark, raw_dir), "race_year")
 
 
 def audit_merge_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Source and target counts of the scored-table merge of the last batch."""
-    from pyspark.sql import functions as F
-
-    from paddock.plans import audits
-
     feeds = _feeds(spark, raw_dir)
     last = last_batch(feeds)
     source = reports.calculated_sources(feeds, last).where(F.col("file_date") == F.lit(last))
@@ -344,9 +307,6 @@ def audit_merge_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def audit_batch_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from paddock.plans import audits
-    from paddock.sources.feeds import FEEDS
-
     feeds = _feeds(spark, raw_dir)
     parts = [audits.batch_inventory(feeds.all(f), f) for f in FEEDS]
     out = parts[0]
@@ -358,10 +318,6 @@ def audit_batch_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
 def validate_results_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Check the first results batch, store the flagged rows in the quarantine table, load the
     batch regardless, and return the quarantine."""
-    from pyspark.sql import functions as F
-
-    from paddock.plans import audits
-
     feeds = _feeds(spark, raw_dir)
     layers = _layers(spark, "validate_results_batch")
     d = first_batch(feeds)
@@ -371,9 +327,6 @@ def validate_results_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def audit_unmatched_results(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from paddock.plans import audits
-    from paddock.plans.conform import CONFORM
-
     feeds = _feeds(spark, raw_dir)
     d = first_batch(feeds)
     dims = {n: CONFORM[n](feeds.batch(n, d)) for n in ("races", "circuits", "drivers", "constructors")}
@@ -384,16 +337,12 @@ def audit_unmatched_results(spark: SparkSession, raw_dir: str) -> DataFrame:
 def audit_dimension_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Changes in the teams snapshot between the first and the last batch (teams are the
     dimension that gets renamed)."""
-    from paddock.plans import audits
-
     feeds = _feeds(spark, raw_dir)
     return audits.dimension_changes(feeds.batch("constructors", first_batch(feeds)),
                                     feeds.batch("constructors", last_batch(feeds)), "constructors")
 
 
 def audit_late_corrections(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from paddock.plans import audits
-
     feeds = _feeds(spark, raw_dir)
     return audits.late_corrections(feeds.all("results"), last_batch(feeds))
 
@@ -401,8 +350,6 @@ def audit_late_corrections(spark: SparkSession, raw_dir: str) -> DataFrame:
 def replay_old_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load results through the last batch, then load the first batch again: its values win
     again wherever later batches corrected them."""
-    from paddock.plans.ingest import load_feed, load_history
-
     feeds = _feeds(spark, raw_dir)
     dates = feeds.dates()
     layers = _layers(spark, "replay_old_batch")
