@@ -6,7 +6,7 @@ table, a history replay or a test's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.rank import rank_global, top_k_threshold
@@ -159,8 +159,6 @@ def qualifying_vs_finish(qualifying: DataFrame, results: DataFrame) -> DataFrame
     several qualifying rows for a race, the lowest ``qualify_id`` is used.  Drivers with no
     qualifying row keep a NULL qualifying place; rows with a NULL driver are left out.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("race_id", "driver_id").orderBy(F.col("qualify_id").asc())
     q = (qualifying.where(F.col("driver_id").isNotNull())
          .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
