@@ -302,8 +302,10 @@ def audit_merge_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Source and target counts of the scored-table merge of the last batch."""
     feeds = _feeds(spark, raw_dir)
     last = last_batch(feeds)
-    source = reports.calculated_sources(feeds, last).where(F.col("file_date") == F.lit(last))
-    return audits.merge_counts(source, reports.calculated_race_results_as_of(feeds, last))
+    # Both counts read every batch's merge source: build it once.
+    sources = materialize(reports.calculated_sources(feeds, last))
+    source = sources.where(F.col("file_date") == F.lit(last))
+    return audits.merge_counts(source, reports.calculated_from_sources(sources))
 
 
 def audit_batch_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -381,12 +383,13 @@ def register_report_views(spark: SparkSession, raw_dir: str) -> list[str]:
     """Name the reports after the last batch as session views, for analysts' SQL:
     ``race_results``, ``driver_standings``, ``constructor_standings`` and
     ``calculated_race_results``.  Returns the view names."""
-    rr = race_results_table(spark, raw_dir)
+    # Saved once, so every analyst query reads the built reports.
+    rr = materialize(race_results_table(spark, raw_dir))
     views = {
         "race_results": rr,
-        "driver_standings": reports.driver_standings(rr),
-        "constructor_standings": reports.constructor_standings(rr),
-        "calculated_race_results": scored_table(spark, raw_dir),
+        "driver_standings": materialize(reports.driver_standings(rr)),
+        "constructor_standings": materialize(reports.constructor_standings(rr)),
+        "calculated_race_results": materialize(scored_table(spark, raw_dir)),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

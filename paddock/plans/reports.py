@@ -270,8 +270,14 @@ def calculated_sources(feeds, file_date: str) -> DataFrame:
 
 def calculated_race_results_as_of(feeds, file_date: str, load_time: Column | None = None) -> DataFrame:
     """The scored table after merging every batch up to ``file_date`` in date order."""
-    merged = replay_column_merge(calculated_sources(feeds, file_date), CALCULATED_KEYS,
-                                 CALCULATED_UPDATES, CALCULATED_KEEPS, load_time)
+    return calculated_from_sources(calculated_sources(feeds, file_date), load_time)
+
+
+def calculated_from_sources(sources: DataFrame, load_time: Column | None = None) -> DataFrame:
+    """The scored table after merging the batches of ``sources`` (see
+    :func:`calculated_sources`) in date order."""
+    merged = replay_column_merge(sources, CALCULATED_KEYS, CALCULATED_UPDATES, CALCULATED_KEEPS,
+                                 load_time)
     return merged.select("race_year", "team_name", "driver_id", "driver_name", "race_id",
                          "position", "points", "calculated_points", "created_date", "updated_date")
 
