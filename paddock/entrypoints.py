@@ -109,7 +109,8 @@ def team_career_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def latest_race_classification(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Classification of the most recent race in the reporting table (by race time, then id)."""
-    rr = race_results_table(spark, raw_dir)
+    # The race is found and then shown from the same report: build it once.
+    rr = materialize(race_results_table(spark, raw_dir))
     latest = (rr.select("race_year", "race_name", "race_date", "race_id")
               .orderBy(F.col("race_date").desc_nulls_last(), F.col("race_id").desc()).first())
     if latest is None:
