@@ -380,6 +380,13 @@ def qualifying_vs_finish(spark: SparkSession, raw_dir: str) -> DataFrame:
                                          processed_table("results")(spark, raw_dir))
 
 
+def points_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Points and running season total per driver and race, after the last batch."""
+    feeds = _feeds(spark, raw_dir)
+    races = CONFORM["races"](feeds.batch("races", last_batch(feeds)))
+    return analysis.points_progression(race_results_table(spark, raw_dir), races)
+
+
 def register_report_views(spark: SparkSession, raw_dir: str) -> list[str]:
     """Name the reports after the last batch as session views, for analysts' SQL:
     ``race_results``, ``driver_standings``, ``constructor_standings`` and

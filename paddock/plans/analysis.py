@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.rank import rank_global, top_k_threshold
+from paddock.operators.running import running_total
 from paddock.plans import reports
 from paddock.session import materialize
 
@@ -170,6 +171,22 @@ def qualifying_vs_finish(qualifying: DataFrame, results: DataFrame) -> DataFrame
                       (F.col("grid") - F.col("finish_position")).alias("places_gained"))
 
 
+def points_progression(race_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Championship points per driver round by round: the driver's points in each race of a
+    season and the running total through that round (rounds in order, then race id; a race
+    without a round comes last).  Namesakes combine, as in the standings; ``races`` is one
+    snapshot of the processed races table.  The running total splits a long season into
+    blocks of rounds, so the driver who starts every race is not one task."""
+    per_race = race_results.groupBy("race_year", "driver_name", "race_id") \
+        .agg(F.sum("points").alias("points"))
+    rounds = races.select("race_id", "round").dropDuplicates(["race_id"])
+    rows = per_race.join(rounds, "race_id", "left")
+    out = running_total(rows, ["race_year", "driver_name"], ["round", "race_id"], "points",
+                        "cumulative_points")
+    return out.select("race_year", "driver_name", "race_id", "round", "points",
+                      "cumulative_points")
+
+
 # --------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw feed tables as views named after the feeds), stating the
 # analyses over the reports after the last batch.  Tests compare the functions above with it.
@@ -289,3 +306,18 @@ FROM processed r
 LEFT JOIN first_quali q ON q.race_id = r.race_id AND q.driver_id = r.driver_id
 WHERE r.driver_id IS NOT NULL
 """)
+
+POINTS_PROGRESSION_SQL = reports.with_report_state("""
+, per_race AS (
+  SELECT race_year, driver_name, race_id, sum(points) AS points
+  FROM race_results GROUP BY race_year, driver_name, race_id
+), rounds AS (
+  SELECT DISTINCT raceId AS race_id, round FROM races
+  WHERE file_date = (SELECT max(file_date) FROM races)
+)
+SELECT p.race_year, p.driver_name, p.race_id, r.round, p.points,
+       sum(p.points) OVER (PARTITION BY p.race_year, p.driver_name
+                           ORDER BY r.round NULLS LAST, p.race_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM per_race p LEFT JOIN rounds r ON r.race_id = p.race_id
+""")
