@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (contamination, html_text, minhash, packing, personal_data, quality,
@@ -79,13 +79,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents: counts and a digest of the sure spans, and all spans."""
     docs = _table(spark, folder, "documents")
     found = personal_data.personal_data(docs, personal_data.trained(docs))
-    name = lambda kind, x: F.concat_ws(":", kind, x["start"].cast("string"), x["end"].cast("string"))
-    sure = [F.transform(k, lambda x, k=k: name(F.lit(k), x)) for k in personal_data.KINDS]
-    every = [F.transform(F.array_sort(F.concat(
-        F.transform(k, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))),
-        F.transform(F.filter("added", lambda x, k=k: x["kind"] == k),
-                    lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))))),
-        lambda x, k=k: name(F.lit(k), x)) for k in personal_data.KINDS]
+    place = lambda x: F.concat_ws(":", x["start"].cast("string"), x["end"].cast("string"))
+
+    def listed(spans: Column, kind: str) -> Column:
+        return F.transform(spans, lambda x: F.concat(F.lit(f"{kind}:"), place(x)))
+
+    sure = [listed(F.col(k), k) for k in personal_data.KINDS]
+    every = [listed(personal_data.spans_of(k), k) for k in personal_data.KINDS]
     return found.select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(F.array_join(F.concat(*sure), ","), 256).alias("base_sha256"),

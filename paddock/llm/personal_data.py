@@ -91,7 +91,11 @@ def _sure(text: Column, kind: str) -> Column:
 
 
 def _features(text: Column, span: Column) -> Column:
-    """Format of a span and its context, as numbers."""
+    """Format of a span and its context, as numbers.
+
+    The signs that the strict patterns ask for (``@`` and a leading ``+``) are left out, so that the
+    trees learn what else such spans look like.
+    """
     value, digits = span["value"], _digits(span["value"])
     before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)),
                          F.least(span["start"], F.lit(CONTEXT)))
@@ -99,13 +103,28 @@ def _features(text: Column, span: Column) -> Column:
     yes = lambda condition: condition.cast("double")
     return F.array(*[x.cast("double") for x in (
         F.length(value), F.length(digits), F.size(F.split(value, "[^0-9]+")),
-        yes(F.contains(value, F.lit("@"))), yes(value.startswith("+")),
         yes(F.contains(value, F.lit("("))), yes(F.contains(value, F.lit("."))),
         yes(F.contains(value, F.lit("-"))), yes(F.contains(value, F.lit("/"))),
         yes(F.rlike(value, F.lit("[A-Za-z]"))), yes(F.rlike(before, F.lit(HINTS))),
         yes(F.rlike(before, F.lit("[0-9] ?$"))), yes(F.rlike(after, F.lit("[ ,.;]"))))])
 
 
+def _proposed(text: Column, kind: str) -> Column:
+    """Spans of the generous pattern of a kind, with what the trees look at as ``f``."""
+    return F.transform(spans(text, WIDE[kind]), lambda x: F.struct(
+        F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
+        _features(text, x).alias("f")))
+
+
+def spans_of(kind: str) -> Column:
+    """All spans of a kind in a result of ``personal_data``: ``start``, ``end`` and ``kind``, in
+    order."""
+    part = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"),
+                              F.lit(kind).alias("kind"))
+    more = F.filter("added", lambda x: x["kind"] == kind)
+    return F.array_sort(F.concat(F.transform(kind, part), F.transform(more, part)))
+
+
 def _marked(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``doc_id``, the text's ``sure`` spans by kind, and ``proposed`` spans that overlap none."""
     text = F.col("_text")
@@ -114,9 +133,7 @@ def _marked(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     rows = rows.withColumn("_digits", F.rlike(text, F.lit("[0-9]")))
     rows = rows.select("*", *[_sure(text, kind).alias(kind) for kind in KINDS])
     wide = F.when(F.col("_digits") | F.rlike(text, F.lit(r"@|[(\[]at[)\]]")),
-                  F.concat(*[F.transform(spans(text, pattern), lambda x, k=kind: F.struct(
-                      F.lit(k).alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
-                      _features(text, x).alias("f"))) for kind, pattern in WIDE.items()]))
+                  F.concat(*[_proposed(text, kind) for kind in WIDE]))
     return rows.withColumn("_wide", wide)
 
 
@@ -193,9 +210,6 @@ def personal_data(docs: DataFrame, judge: Judge | None, id_column: str = "doc_id
 
 def redacted(found: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` with every span of ``personal_data`` replaced by its kind."""
-    sure = [F.transform(kind, lambda x, k=kind: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), F.lit(k).alias("kind"))) for kind in KINDS]
-    more = F.transform("added", lambda x: F.struct(x["start"], x["end"], x["kind"]))
     text = F.col("_text")
 
     def step(done: Column, x: Column) -> Column:
@@ -206,5 +220,5 @@ def redacted(found: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     return found.select("doc_id", F.aggregate(
-        F.array_sort(F.concat(*sure, more)), start, step,
+        F.array_sort(F.concat(*map(spans_of, KINDS))), start, step,
         lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text)))).alias("text"))
