@@ -70,7 +70,7 @@ def test_trees_add_look_alikes_and_keep_sure_spans(spark):
         texts += [f"call +1 {number} now", f"about {rng.randrange(10**7, 10**8)} items were sold"]
     docs = spark.createDataFrame(
         [*enumerate(texts), (9999, "call (212) 555-0147 now")], "doc_id long, text string")
-    judge = personal_data.trained(docs)
+    judge = personal_data.trained(docs.where("doc_id < 600"))
     rows = {r.doc_id: r for r in personal_data.personal_data(docs, judge).collect()}
     assert all(len(rows[k].phone) == 1 for k in range(0, 600, 2))
     assert not any(rows[k].added for k in range(600))
