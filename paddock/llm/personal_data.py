@@ -159,7 +159,7 @@ def trained(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         return None
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(seen)
     judged = model.transform(rows.where("test")).select(
-        F.round(vector_to_array("probability")[1], 3).alias("p"), "label")
+        (F.floor(vector_to_array("probability")[1] * 1000) / 1000).alias("p"), "label")
     # At most a thousand different rounded scores come back.
     levels = judged.groupBy("p").agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
     least, good, n = 2.0, 0.0, 0

@@ -21,7 +21,7 @@ PASSES, BITS = 16, 48
 #: Neighbours that a vector is compared with in a pass, on either side.
 WINDOW = 48
 #: Vectors on each side of a comparison within a group.
-TILE = 1024
+TILE = 256
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
