@@ -73,24 +73,44 @@ def top_team_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analysis.top_team_trend(scored_table(spark, raw_dir))
 
 
+def _season_standings(spark: SparkSession, raw_dir: str, name: str, build) -> DataFrame:
+    """The stored standings after the last batch: the seasons as they stood before it, then the
+    last batch's own job, which recomputes every season the batch touches."""
+    layers, last = _reports_before_last(spark, raw_dir, "race_results")
+    if layers.table("race_results").exists():
+        layers.table(name).replace(build(layers.table("race_results").read()))
+    seasons, emptied = reports.update_race_results(layers, last, F.current_timestamp())
+    reports.update_season_standings(layers, seasons, emptied, (name,))
+    return layers.table(name).read()
+
+
 def driver_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.driver_standings(race_results_table(spark, raw_dir))
+    return _season_standings(spark, raw_dir, "driver_standings", reports.driver_standings)
 
 
 def constructor_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return reports.constructor_standings(race_results_table(spark, raw_dir))
+    return _season_standings(spark, raw_dir, "constructor_standings", reports.constructor_standings)
+
+
+def _batch_scope_standings(spark: SparkSession, raw_dir: str, name: str, entity: str) -> DataFrame:
+    """The stored batch-scoped standings after the last batch, whose totals replace the season
+    rows of the same entity."""
+    feeds, layers = _feeds(spark, raw_dir), _layers(spark, name)
+    last = last_batch(feeds)
+    sources = materialize(reports.race_results_sources(feeds, last))
+    layers.table(name).replace(
+        reports.batch_scope_standings(sources.where(F.col("file_date") < last), entity))
+    reports.update_batch_scope_standings(
+        layers, sources.where(F.col("file_date") == last), last, ((entity, name),))
+    return layers.table(name).read()
 
 
 def driver_standings_batch_scope(spark: SparkSession, raw_dir: str) -> DataFrame:
-    feeds = _feeds(spark, raw_dir)
-    return reports.batch_scope_standings(
-        reports.race_results_sources(feeds, last_batch(feeds)), "driver_name")
+    return _batch_scope_standings(spark, raw_dir, "driver_standings_batch_scope", "driver_name")
 
 
 def constructor_standings_batch_scope(spark: SparkSession, raw_dir: str) -> DataFrame:
-    feeds = _feeds(spark, raw_dir)
-    return reports.batch_scope_standings(
-        reports.race_results_sources(feeds, last_batch(feeds)), "team")
+    return _batch_scope_standings(spark, raw_dir, "constructor_standings_batch_scope", "team")
 
 
 def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -157,13 +177,21 @@ def race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def rebuild_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
-    feeds = _feeds(spark, raw_dir)
-    return reports.rebuild_race_results(feeds, last_batch(feeds))
+    """Replaces the whole reporting table from the processed results."""
+    feeds, table = _feeds(spark, raw_dir), _layers(spark, "rebuild").table("race_results")
+    table.replace(reports.rebuild_race_results(feeds, last_batch(feeds))
+                  .withColumn("created_date", F.current_timestamp()))
+    return table.read().drop("created_date")
 
 
 def rebuild_calculated_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replaces the whole scored table from the processed results."""
     feeds = _feeds(spark, raw_dir)
-    return reports.rebuild_calculated_race_results(feeds, last_batch(feeds))
+    table = _layers(spark, "rebuild").table("calculated_race_results")
+    table.replace(reports.rebuild_calculated_race_results(feeds, last_batch(feeds))
+                  .withColumn("created_date", F.current_timestamp())
+                  .withColumn("updated_date", F.lit(None)))
+    return table.read().drop("created_date", "updated_date")
 
 
 def processed_table(feed: str):
@@ -251,11 +279,11 @@ def prepare_layers(spark: SparkSession, raw_dir: str) -> DataFrame:
     layers = _layers(spark, "prepare_layers")
     layers.prepare(reset=True)
     feeds = _feeds(spark, raw_dir)
-    entries = F.array(
-        F.struct(F.lit(layers.processed_db).alias("database"),
-                 F.lit(layers.processed_root).alias("location")),
-        F.struct(F.lit(layers.presentation_db).alias("database"),
-                 F.lit(layers.presentation_root).alias("location")))
+    # An existing database keeps its location, so the catalog is asked for it.
+    entries = F.array(*[
+        F.struct(F.lit(db).alias("database"),
+                 F.lit(spark.catalog.getDatabase(db).locationUri).alias("location"))
+        for db in (layers.processed_db, layers.presentation_db)])
     batches = feeds.all("races").agg(F.count_distinct("file_date").alias("batches"))
     return batches.select(F.inline(entries), "batches")
 

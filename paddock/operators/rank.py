@@ -5,10 +5,8 @@ share a rank and the next rank skips.  A NULL score ranks after every number.
 
 A rank is usually written ``rank().over(Window.partitionBy(g).orderBy(...))``, which puts every
 row of a group in one task; with no group at all, every row of the table.  :func:`rank_split`
-instead cuts the score range into buckets at approximate quantiles, ranks inside each (group,
-bucket) in parallel and adds the number of the group's rows in higher buckets.  Equal scores
-always land in the same bucket, so ties stay exact, and a hot group is spread over as many
-tasks as it has buckets.
+instead ranks the distinct scores with their numbers of rows, in blocks of neighbouring scores,
+and joins the rank back.  A hot group is many tasks, and so are its ties.
 """
 
 from __future__ import annotations
@@ -20,11 +18,6 @@ from pyspark.sql import functions as F
 
 from paddock.session import materialize
 
-# Rows per bucket the split rank aims at; buckets are ranked in parallel.
-ROWS_PER_RANK_BUCKET = 200_000
-MAX_RANK_BUCKETS = 1024
-
-
 def rank_within(df: DataFrame, by: list[str], score: str, out: str = "rank") -> DataFrame:
     """Rank rows inside each ``by`` group, highest ``score`` first (one shuffle on ``by``).
 
@@ -33,70 +26,39 @@ def rank_within(df: DataFrame, by: list[str], score: str, out: str = "rank") ->
     return df.withColumn(out, F.rank().over(w).cast("int"))
 
 
-def _bucket_bounds(df: DataFrame, score: str, buckets: int) -> list[float]:
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.where(F.col(score).isNotNull()).approxQuantile(score, probs, 0.001)
-    return sorted(set(b for b in bounds if b is not None))
-
-
-def rank_split(df: DataFrame, score: str, out: str = "rank", by: list[str] | None = None,
-               rows_hint: int | None = None) -> DataFrame:
+def rank_split(df: DataFrame, score: str, out: str = "rank", by: list[str] | None = None) -> DataFrame:
     """Rank rows by ``score`` descending inside each ``by`` group (the whole table when
-    ``by`` is empty) without putting a group, or the table, into one task.
-
-    Buckets come from approximate quantiles of ``score`` over all rows (a bounded list of
-    numbers on the driver); bucket ``b`` holds scores in ``(bound[b-1], bound[b]]`` counted
-    from the top, so equal scores share a bucket.  Per (group, bucket) sizes are summed over
-    the higher buckets of the same group and added to the rank inside the bucket.  Below
-    ``ROWS_PER_RANK_BUCKET`` rows there is one bucket and this is a plain window.  ``rows_hint``
-    sizes the buckets; without it the input is saved once and counted.
+    ``by`` is empty) without putting a group, a tie, or the table into one task.
+
+    The distinct scores of every group are sorted into ranges.  A score's rank is one more than
+    the rows of its group in higher ranges and at higher scores of its own range.
     """
     by = list(by or [])
-    if rows_hint is None:
-        # The count, the quantiles and the ranking all read the input: save it once.
-        df = materialize(df)
-        n = df.count()
-    else:
-        n = rows_hint
-    buckets = max(1, min(MAX_RANK_BUCKETS, -(-n // ROWS_PER_RANK_BUCKET)))
-    bounds = _bucket_bounds(df, score, buckets) if buckets > 1 else []
-    s = F.col(score)
-    if bounds:
-        # Bucket 0 holds the highest scores (the number of bounds at or above the score);
-        # a NULL score goes after every bucket.
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        above = F.size(F.filter(arr, lambda b: b >= s))
-        bucket = F.when(s.isNull(), F.lit(len(bounds) + 1)).otherwise(above)
-    else:
-        bucket = F.when(s.isNull(), F.lit(1)).otherwise(F.lit(0))
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    local = tagged.withColumn(
-        "_local", F.rank().over(Window.partitionBy(*by, "_bucket").orderBy(s.desc_nulls_last())))
-    # Bucket sizes come from the ranked rows, so both read one shuffle of the input.  One row
-    # per (group, bucket): at most MAX_RANK_BUCKETS + 2 rows per group.
-    sizes = local.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    higher = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, "_bucket", F.sum("_size").over(higher).alias("_offset"))
-    if by:
-        # Null-safe on the group columns: a NULL group is one group.
-        o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in by],
-                           F.col("_bucket").alias("_o_bucket"), "_offset")
-        cond = reduce(lambda a, b: a & b,
-                      [local[c].eqNullSafe(o[f"_o_{c}"]) for c in by]
-                      + [local["_bucket"] == o["_o_bucket"]])
-        ranked = local.join(o, cond).drop("_o_bucket", *[f"_o_{c}" for c in by])
-    else:
-        # Without groups the offsets are one row per bucket, a proven small side.
-        ranked = local.join(F.broadcast(offsets), "_bucket")
-    rank = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int")
-    return ranked.withColumn(out, rank).drop("_bucket", "_local", "_offset")
-
-
-def rank_global(df: DataFrame, score: str, out: str = "rank", rows_hint: int | None = None) -> DataFrame:
+    df = materialize(df)
+    keys = [*by, score]
+    high_first = F.col(score).desc_nulls_last()
+    scores = materialize(
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        .repartitionByRange(*by, high_first).withColumn("_range", F.spark_partition_id()))
+    before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group and range.
+    ranges = scores.groupBy(*by, "_range").agg(F.sum("_rows").alias("_size"))
+    higher = before("_range").partitionBy(*by) if by else before("_range")
+    ranges = ranges.select(*[F.col(c).alias(f"_r_{c}") for c in by], F.col("_range").alias("_r"),
+                           F.coalesce(F.sum("_size").over(higher), F.lit(0)).alias("_higher"))
+    inside = F.sum("_rows").over(before(high_first).partitionBy(*by, "_range"))
+    same_range = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in by],
+                        F.col("_range") == F.col("_r"))
+    ranks = (scores.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(ranges, same_range)
+             .select(*[F.col(c).alias(f"_s_{c}") for c in keys],
+                     (F.col("_higher") + F.col("_inside") + 1).cast("int").alias("_rank")))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in keys])
+    return df.join(ranks, same).select(*df.columns, F.col("_rank").alias(out))
+
+
+def rank_global(df: DataFrame, score: str, out: str = "rank") -> DataFrame:
     """Rank every row of ``df`` by ``score`` descending, without a single-task window."""
-    return rank_split(df, score, out, None, rows_hint)
+    return rank_split(df, score, out)
 
 
 def top_k_threshold(df: DataFrame, score: str, k: int) -> Column:

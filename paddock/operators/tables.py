@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 RACE_BUCKET = "race_bucket"
-# Above this many touched partitions an upsert reads the whole target instead of listing them.
-MAX_LISTED_PARTITIONS = 2000
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -91,14 +89,11 @@ class StoredTable:
         return df.select(*self.columns)
 
     def touched_partitions(self, df: DataFrame) -> list | None:
-        """Distinct partition values ``df`` would write, or None when there are too many to
-        list (then the whole table is read).  One small aggregate; the list is bounded by the
-        number of partitions the batch touches."""
+        """Distinct partition values ``df`` would write; None for a table without partitions.
+        One small aggregate: there are no more values than the table has folders."""
         if self.partition_by is None:
             return None
-        values = [r[0] for r in df.select(self.partition_value().alias("_p")).distinct()
-                  .limit(MAX_LISTED_PARTITIONS + 1).collect()]
-        return None if len(values) > MAX_LISTED_PARTITIONS else values
+        return [r[0] for r in df.select(self.partition_value().alias("_p")).distinct().collect()]
 
     def read_partitions(self, values: list | None) -> DataFrame:
         """Stored rows of the listed partitions; the filter prunes folders at planning time."""

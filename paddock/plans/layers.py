@@ -8,6 +8,8 @@ by name.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -135,6 +137,28 @@ class Layers:
                 for name in names:
                     self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
 
+    def _seasons_note(self, file_date: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{self.root}/_progress/{file_date}.seasons")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def note_seasons(self, file_date: str, seasons: set) -> None:
+        """Keep the seasons of the report rows that a batch is about to replace."""
+        path, fs = self._seasons_note(file_date)
+        out = fs.create(path, True)
+        out.write(bytearray(json.dumps(list(seasons)).encode("ascii")))
+        out.close()
+
+    def noted_seasons(self, file_date: str) -> set:
+        """The seasons noted when the batch was first applied; none if it never was."""
+        path, fs = self._seasons_note(file_date)
+        if not fs.exists(path):
+            return set()
+        source = fs.open(path)
+        text = bytes(source.readNBytes(fs.getFileStatus(path).getLen()))
+        source.close()
+        return set(json.loads(text or b"[]"))
+
     def register(self, names: tuple[str, ...] = HISTORY_TABLES) -> None:
         """Name the stored tables in the catalog: external tables over their paths, with their
         partition column, and partitions discovered from the folders."""

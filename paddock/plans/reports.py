@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import is_win, position_score, truncate_to_int
-from paddock.operators.rank import rank_split, rank_within
+from paddock.operators.rank import rank_split
 from paddock.operators.upsert import (
     merge_columns,
     replay_column_merge,
@@ -28,6 +28,7 @@ from paddock.operators.upsert import (
 from paddock.plans.conform import CONFORM
 from paddock.plans.ingest import processed_as_of
 from paddock.plans.layers import Layers
+from paddock.session import materialize
 
 RACE_RESULTS_KEYS = ("driver_name", "race_id")
 CALCULATED_KEYS = ("driver_id", "race_id")
@@ -114,22 +115,20 @@ def update_race_results(layers: Layers, file_date: str, load_time: Column,
     dims = [layers.table(n).read() for n in ("races", "circuits", "drivers", "constructors")]
     src = widen_results(results, *dims, by_batch=False) \
         .withColumn("created_date", load_time.cast("timestamp"))
+    src = materialize(src)  # the lists below and the upsert read it
     table = layers.table("race_results")
-    # One small aggregate lists the batch's seasons, the seasons of the rows it replaces and
-    # the partitions it writes.
-    found = src.select(F.lit("new").alias("_kind"), F.col("race_year").cast("bigint").alias("_v"))
-    found = found.unionByName(src.select(F.lit("part").alias("_kind"),
-                                         table.partition_value().alias("_v")))
-    exists = table.exists()
+    rows = src.select(F.col("race_year").cast("bigint"), table.partition_value()).distinct().collect()
+    new, parts = {r[0] for r in rows}, list({r[1] for r in rows})
+    exists, old = table.exists(), set()
     if exists:
         keys = src.select(*RACE_RESULTS_KEYS).where(F.col("driver_name").isNotNull()).distinct()
-        replaced = table.read().join(keys, list(RACE_RESULTS_KEYS), "left_semi")
-        found = found.unionByName(replaced.select(F.lit("old").alias("_kind"),
-                                                  F.col("race_year").cast("bigint").alias("_v")))
-    rows = found.distinct().collect()
-    new = {r[1] for r in rows if r[0] == "new"}
-    old = {r[1] for r in rows if r[0] == "old"}
-    parts = [r[1] for r in rows if r[0] == "part"]
+        replaced = table.read_partitions(parts).join(keys, list(RACE_RESULTS_KEYS), "left_semi")
+        old = {r[0] for r in replaced.select(F.col("race_year").cast("bigint")).distinct().collect()}
+    # A load that stopped after the upsert no longer finds the rows it replaced: their seasons
+    # are noted before the table changes.
+    if redo:
+        old |= layers.noted_seasons(file_date)
+    layers.note_seasons(file_date, old)
     upsert_rows(table, src, RACE_RESULTS_KEYS, redo_batch=file_date if redo else None,
                 touched=parts if exists else None, many_batches=False)
     touched = sorted(new | old, key=_nulls_last)
@@ -151,35 +150,34 @@ def rebuild_race_results(feeds, file_date: str) -> DataFrame:
 
 
 def standings(rows: DataFrame, entity: str, with_nationality: bool,
-              extra_keys: tuple[str, ...] = (), split_hot: bool = True) -> DataFrame:
+              extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Season totals per ``entity`` with a rank by points inside the season.
 
     ``total_points`` sums points, ``wins`` counts first places, ``nationality`` (drivers only)
     is the greatest non-NULL value; ties in points share a rank and wins do not break them.
-    ``extra_keys`` (such as a batch date) are grouped and ranked over as well.  With
-    ``split_hot`` a season holding a large share of all rows is ranked by many tasks
-    (:func:`rank_split`); without it, one window per season.
+    ``extra_keys`` (such as a batch date) are grouped and ranked over as well.
+    A season holding a large share of all rows is ranked by many tasks (:func:`rank_split`).
     """
     aggs = [F.sum("points").alias("total_points"), F.sum(is_win("position")).cast("bigint").alias("wins")]
     if with_nationality:
         aggs.append(F.max("driver_nationality").alias("nationality"))
     totals = rows.groupBy(*extra_keys, "race_year", entity).agg(*aggs)
-    if split_hot:
-        return rank_split(totals, "total_points", "rank", by=[*extra_keys, "race_year"])
-    return rank_within(totals, [*extra_keys, "race_year"], "total_points")
+    return rank_split(totals, "total_points", "rank", by=[*extra_keys, "race_year"])
 
 
-def driver_standings(race_results: DataFrame, split_hot: bool = True) -> DataFrame:
-    out = standings(race_results, "driver_name", True, split_hot=split_hot)
+def driver_standings(race_results: DataFrame) -> DataFrame:
+    out = standings(race_results, "driver_name", True)
     return out.select("race_year", "driver_name", "total_points", "wins", "nationality", "rank")
 
 
-def constructor_standings(race_results: DataFrame, split_hot: bool = True) -> DataFrame:
-    out = standings(race_results, "team", False, split_hot=split_hot)
+def constructor_standings(race_results: DataFrame) -> DataFrame:
+    out = standings(race_results, "team", False)
     return out.select("race_year", "team", "total_points", "wins", "rank")
 
 
-def update_season_standings(layers: Layers, seasons: list, maybe_emptied: list = ()) -> None:
+def update_season_standings(layers: Layers, seasons: list, maybe_emptied: list = (),
+                            names: tuple[str, ...] = ("driver_standings", "constructor_standings"),
+                            ) -> None:
     """Recompute both standings for the listed seasons from the stored race_results and
     replace those seasons' partitions; other seasons are not read or written.
 
@@ -208,9 +206,9 @@ def update_season_standings(layers: Layers, seasons: list, maybe_emptied: list =
         else:
             table.replace_partitions(build(source))
 
+    builds = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
     with ThreadPoolExecutor(max_workers=2) as pool:
-        for done in [pool.submit(write, "driver_standings", driver_standings),
-                     pool.submit(write, "constructor_standings", constructor_standings)]:
+        for done in [pool.submit(write, name, builds[name]) for name in names]:
             done.result()
 
 
@@ -226,11 +224,15 @@ def batch_scope_standings(sources: DataFrame, entity: str) -> DataFrame:
     return kept.select(*cols, "rank")
 
 
-def update_batch_scope_standings(layers: Layers, batch_source: DataFrame, file_date: str) -> None:
+BATCH_SCOPE_TABLES = (("driver_name", "driver_standings_batch_scope"),
+                      ("team", "constructor_standings_batch_scope"))
+
+
+def update_batch_scope_standings(layers: Layers, batch_source: DataFrame, file_date: str,
+                                 tables: tuple[tuple[str, str], ...] = BATCH_SCOPE_TABLES) -> None:
     """Per-batch job of the batch-scoped standings: total this batch, upsert by season."""
-    for entity, name in (("driver_name", "driver_standings_batch_scope"),
-                         ("team", "constructor_standings_batch_scope")):
-        per_batch = standings(batch_source, entity, entity == "driver_name", split_hot=False)
+    for entity, name in tables:
+        per_batch = standings(batch_source, entity, entity == "driver_name")
         upsert_rows(layers.table(name), per_batch.withColumn("file_date", F.lit(file_date)),
                     (entity, "race_year"), many_batches=False)
 

@@ -118,6 +118,11 @@ FACT_FEEDS = tuple(n for n, f in FEEDS.items() if not f.snapshot)
 # Readers for single files and folders.  Each is one Spark reader call with a declared schema.
 
 
+# What an empty unquoted field becomes while a line is parsed, which tells it from a quoted
+# empty text; no field holds it.
+UNQUOTED_NULL = "\u0000null"
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Quoted CSV with a header line; columns bind to ``schema`` by position, not by name.
 
@@ -130,6 +135,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("header", True)
         .option("enforceSchema", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", UNQUOTED_NULL)
+        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -224,7 +233,8 @@ class FolderFeeds:
         dates = [d for d in self.dates() if d <= file_date]
         frames = [self.batch(feed, d) for d in dates]
         if not frames:
-            return self.spark.createDataFrame([], FEEDS[feed].schema.add("file_date", STRING))
+            return self.spark.createDataFrame(
+                [], StructType([*FEEDS[feed].schema.fields, StructField("file_date", STRING, True)]))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

@@ -36,3 +36,10 @@ def test_inferred_reads_keep_the_null_marker_as_text(spark, sf_dir, tmp_path):
     df = read_json_inferred(spark, str(path))
     assert dict(df.dtypes)["position"] == "string"
     assert sorted(r.position for r in df.collect()) == ["1", "\\N"]
+
+
+def test_standings_are_stored_by_season(spark, sf_dir):
+    for job in (jobs.driver_standings, jobs.constructor_standings_batch_scope):
+        files = job(spark, sf_dir).inputFiles()
+        assert files and all("/race_year=" in f for f in files)
+    assert jobs.rebuild_race_results(spark, sf_dir).inputFiles()

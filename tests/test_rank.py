@@ -23,8 +23,7 @@ def _rows(n: int, seed: int):
 
 
 @pytest.mark.parametrize("grouped", [False, True])
-def test_split_rank_equals_window_rank(spark, grouped, monkeypatch):
-    monkeypatch.setattr(ranking, "ROWS_PER_RANK_BUCKET", 300)
+def test_split_rank_equals_window_rank(spark, grouped):
     df = spark.createDataFrame(_rows(3000, 7), "id long, g int, score double")
     by = ["g"] if grouped else []
     got = ranking.rank_split(df, "score", "r", by=by)
@@ -37,3 +36,11 @@ def test_split_rank_equals_window_rank(spark, grouped, monkeypatch):
 def test_top_k_with_ties_keeps_the_whole_tie(spark):
     df = spark.createDataFrame([(1, 9.0), (2, 8.0), (3, 8.0), (4, 7.0), (5, None)], "id int, s double")
     assert sorted(r.id for r in ranking.top_k_with_ties(df, "s", 2).collect()) == [1, 2, 3]
+
+
+def test_a_group_of_equal_scores_and_small_results(spark):
+    rows = [(i, 1, 0.0 if i % 10 else float(i)) for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "id long, g int, score double")
+    got = {r.id: r.r for r in ranking.rank_split(df, "score", "r", by=["g"]).collect()}
+    assert got[2000] == 1 and got[10] == 200 and got[1] == got[1999] == 201
+    assert ranking.rank_split(df.limit(0), "score", "r").count() == 0

@@ -22,3 +22,22 @@ def test_batch_reads_only_its_folder_and_a_missing_one_fails(spark, tmp_path):
         [(2, "\\N", 0.5, "2025-01-13")]
     with pytest.raises(Exception):
         feeds.batch("results", "2025-01-20").collect()
+
+
+def test_csv_keeps_blanks_and_tells_empty_text_from_null(spark, tmp_path):
+    from paddock.sources.feeds import read_csv_typed
+
+    path = tmp_path / "rows.csv"
+    path.write_text('id,name,note\n1," lead","a ""b"", c"\n2,"trail ",""\n3,"é",\n')
+    rows = read_csv_typed(spark, str(path), "id int, name string, note string").collect()
+    assert [tuple(r) for r in rows] == [(1, " lead", 'a "b", c'), (2, "trail ", ""), (3, "é", None)]
+
+
+def test_reading_before_the_first_folder_keeps_the_declared_schema(spark, tmp_path):
+    from paddock.sources.feeds import FEEDS, FolderFeeds
+
+    (tmp_path / "2025-01-06").mkdir()
+    before = FEEDS["results"].schema.fieldNames()[:]
+    none = FolderFeeds(spark, str(tmp_path)).batches_upto("results", "2000-01-01")
+    assert none.columns == [*before, "file_date"] and none.count() == 0
+    assert FEEDS["results"].schema.fieldNames() == before
