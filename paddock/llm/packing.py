@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import words
 from paddock.llm.frames import numbered, stored
-from paddock.llm.tokens import WordTokens
+from paddock.llm.tokens import BLOCK, WordTokens
 
 LENGTH, END = 4096, 2
 #: Lengths are planned in steps of so many tokens, which bounds the size of the linear program.
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
                 ids = np.append(ids.astype("<u4"), np.uint32(end)).astype("<u4")
                 rows += [(k, at, min(length, len(ids) - at), len(ids),
                           ids[at:at + length].tobytes()) for at in range(0, len(ids), length)]
-                if len(rows) >= 2000:
+                if len(rows) >= 500:
                     yield _piece_batch(keys, rows)
                     rows = []
             yield _piece_batch(keys, rows)
@@ -75,13 +75,13 @@ def _encoded(column: pa.Array, encoder: WordTokens) -> Iterator[tuple[int, np.nd
             yield from zip([k for k, _ in group], np.split(ids, stops[:-1]), strict=True)
 
     for k, text in enumerate(words.texts_of(column)):
-        if len(text) > words.BLOCK:
+        if len(text) > BLOCK:
             yield k, np.concatenate([encoder.encode(x, np.array([len(x)]))[0]
-                                     for x in words.blocks(text)])
+                                     for x in words.blocks(text, BLOCK)])
             continue
         group.append((k, text))
         size += len(text)
-        if size >= words.BLOCK:
+        if size >= BLOCK:
             yield from together()
             group, size = [], 0
     yield from together()

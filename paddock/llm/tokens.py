@@ -6,12 +6,16 @@ word that was seen before costs a look-up instead of a run of the tokenizer.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from tokenizers import Tokenizer
 
 from paddock.llm import words
 
-_SLOTS, _WIDTH = 1 << 21, 12
+#: Bytes of text to encode at a time; a task's memory grows with it.
+BLOCK = 1 << 18
+_SLOTS, _WIDTH = 1 << 20, 12
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _SIGN = np.zeros(256, dtype=bool)
@@ -22,6 +26,8 @@ class WordTokens:
     """Encodes UTF-8 text; keeps the ids of the words seen last in a table of fixed size."""
 
     def __init__(self, path: str) -> None:
+        # Spark runs a task per core; threads of the tokenizer's own would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [x.content.encode() for x in
                         self.tokenizer.get_added_tokens_decoder().values()]

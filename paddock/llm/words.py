@@ -63,17 +63,17 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def blocks(data: np.ndarray) -> Iterator[np.ndarray]:
-    """``data`` in pieces of about ``BLOCK`` bytes that end at a blank (or at the end)."""
+def blocks(data: np.ndarray, size: int = BLOCK) -> Iterator[np.ndarray]:
+    """``data`` in pieces of about ``size`` bytes that end at a blank (or at the end)."""
     start = 0
     while start < len(data):
-        end = min(len(data), start + BLOCK)
+        end = min(len(data), start + size)
         while end < len(data):
-            blank = np.flatnonzero(BLANK[data[end:end + BLOCK]])
+            blank = np.flatnonzero(BLANK[data[end:end + size]])
             if len(blank):
                 end += int(blank[0])
                 break
-            end = min(len(data), end + BLOCK)
+            end = min(len(data), end + size)
         yield data[start:end]
         start = end
 
