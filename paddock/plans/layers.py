@@ -123,13 +123,18 @@ class Layers:
                            self.bucket_width)
 
     def prepare(self, reset: bool = False) -> None:
-        """Create both databases at their locations if missing; with ``reset``, first drop
+        """Create both databases at their locations if missing; with ``reset``, also drop
         the catalog entries of this library's tables in them, for a full reload.
 
         Tables are external (registered over their paths), so dropping an entry never deletes
         data, and the databases themselves are kept: dropping a database can delete its
-        location.  A full reload writes to fresh layer roots.
+        location.  A full reload needs a fresh root: ``reset`` refuses one that holds tables,
+        since loads would merge into their rows.
         """
+        if reset:
+            old = [n for n in (*PROCESSED_DDL, *PRESENTATION_DDL) if self.table(n).exists()]
+            if old:
+                raise FileExistsError(f"{self.root} already holds tables: {', '.join(old)}")
         for db, loc, names in ((self.processed_db, self.processed_root, PROCESSED_DDL),
                                (self.presentation_db, self.presentation_root, PRESENTATION_DDL)):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{loc}'")

@@ -30,6 +30,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from paddock.operators.tables import path_exists
+
 
 def _schema(*fields: tuple[str, DataType]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -213,7 +215,8 @@ class FolderFeeds:
 
     ``batch(feed, file_date)`` reads only that batch's folder, so a job never sees rows of
     other batches, and stamps ``file_date`` on every row.  A missing folder is an error rather
-    than an empty batch, so a mistyped date cannot silently load nothing.
+    than an empty batch, so a mistyped date cannot silently load nothing.  A feed that is missing
+    from an existing folder has no rows in that batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -225,16 +228,23 @@ class FolderFeeds:
 
     def batch(self, feed: str, file_date: str) -> DataFrame:
         spec = FEEDS[feed]
+        if not path_exists(self.spark, self.path(feed, file_date)):
+            if not path_exists(self.spark, f"{self.root}/{file_date}"):
+                raise FileNotFoundError(f"no batch folder {self.root}/{file_date}")
+            return self._no_rows(feed)
         df = read_feed_file(self.spark, spec, self.path(feed, file_date))
         return df.select(*spec.schema.fieldNames(), _file_date_column(file_date))
 
+    def _no_rows(self, feed: str) -> DataFrame:
+        return self.spark.createDataFrame(
+            [], StructType([*FEEDS[feed].schema.fields, StructField("file_date", STRING, True)]))
+
     def batches_upto(self, feed: str, file_date: str) -> DataFrame:
         """Every batch up to ``file_date`` as one DataFrame, for history loads."""
         dates = [d for d in self.dates() if d <= file_date]
         frames = [self.batch(feed, d) for d in dates]
         if not frames:
-            return self.spark.createDataFrame(
-                [], StructType([*FEEDS[feed].schema.fields, StructField("file_date", STRING, True)]))
+            return self._no_rows(feed)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

@@ -41,3 +41,12 @@ def test_reading_before_the_first_folder_keeps_the_declared_schema(spark, tmp_pa
     none = FolderFeeds(spark, str(tmp_path)).batches_upto("results", "2000-01-01")
     assert none.columns == [*before, "file_date"] and none.count() == 0
     assert FEEDS["results"].schema.fieldNames() == before
+
+
+def test_feed_missing_from_a_batch_folder_has_no_rows(spark, tmp_path):
+    (tmp_path / "2025-01-06").mkdir()
+    feeds = FolderFeeds(spark, str(tmp_path))
+    none = feeds.batch("lap_times", "2025-01-06")
+    assert none.count() == 0 and "file_date" in none.columns
+    with pytest.raises(FileNotFoundError):
+        feeds.batch("lap_times", "2025-01-07")
