@@ -2,7 +2,8 @@
 
 Words become a template: numbers, capitalised words and units are typed placeholders. Documents and
 benchmark items that share a window of the template are joined on its hash. What stands in the
-placeholders must then be consistent: wherever the item repeats a value, so does the document.
+placeholders must then be consistent: wherever the item repeats a value, so does the document. Each
+occurrence of an item in a document is judged on its own.
 """
 
 from __future__ import annotations
@@ -62,8 +63,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> D
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Returns a row
     per document and item: ``doc_id``, ``item_id``, ``windows`` (how many of the item's windows the
-    document has) and ``verbatim`` (false where values in placeholders differ). An item of fewer
-    than ``size`` words, a null or an empty text match nothing.
+    document has) and ``verbatim`` (false where values in placeholders differ in every occurrence).
+    An item of fewer than ``size`` words, a null or an empty text match nothing.
     """
     items = stored(benchmark.select("item_id", _words(F.col("text").cast("string")).alias("words"))
                    .where("words is not null").dropDuplicates(), "items")
@@ -86,17 +87,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> D
                      F.slice("words", F.col("spot"), size).alias("asks")))
     values = F.filter(F.arrays_zip("asks", "has"), lambda x: _template(F.array(x["asks"]))[0]
                       .isin("0", "A", "U"))
-    slots = pairs.select("doc_id", "_doc", "item_id", "spot",
-                         F.explode_outer(values).alias("slot"))
+    # Windows of one occurrence lie equally far from their spots in the item.
+    slots = pairs.select("doc_id", "_doc", "item_id", "spot", (F.col("place") - F.col("spot"))
+                         .alias("shift"), F.explode_outer(values).alias("slot"))
     # One value in the item must be one value in the document, and the other way round.
-    return (slots.groupBy("doc_id", "_doc", "item_id").agg(
-        F.countDistinct("spot").alias("windows"),
+    return (slots.groupBy("doc_id", "_doc", "item_id", "shift").agg(
+        F.collect_set("spot").alias("spots"),
         F.size(F.collect_set("slot")).alias("pairs"),
         F.size(F.collect_set("slot.asks")).alias("asked"),
         F.size(F.collect_set("slot.has")).alias("given"),
         F.coalesce(F.bool_and(F.col("slot.asks") == F.col("slot.has")), F.lit(True))
         .alias("verbatim"))
         .where("verbatim or (pairs = asked and pairs = given)")
+        .groupBy("doc_id", "_doc", "item_id").agg(
+            F.size(F.array_distinct(F.flatten(F.collect_set("spots")))).cast("long")
+            .alias("windows"),
+            F.bool_or("verbatim").alias("verbatim"))
         .select("doc_id", "item_id", "windows", "verbatim").distinct())
 
 

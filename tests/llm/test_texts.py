@@ -98,6 +98,18 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert contamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_each_occurrence_of_a_benchmark_item_counts_on_its_own(spark):
+    item = ("The train from Paris leaves at 9 and it arrives there at 12. "
+            "The train from Rome leaves at 8 and it arrives there at 11")
+    single = "a farmer has 12 cows and sells 5 of them on the market, how many are left"
+    docs = spark.createDataFrame(
+        [(1, item), (2, f"{single}? Again: {single.replace('12', '5')}")], "doc_id long, text string")
+    bench = spark.createDataFrame([(10, item), (11, single)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.verbatim) for r in contamination.contaminated(docs, bench)
+             .collect()}
+    assert found == {(1, 10, True), (2, 11, True)}
+
+
 def test_quality_model_separates_unseen_texts(spark):
     # Texts with signs after every word are made up as bad ones.
     rng = random.Random(6)
