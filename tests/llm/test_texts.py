@@ -153,3 +153,21 @@ def test_site_lines(spark):
     assert (got[200], got[201], got[202], got[203]) == (None, "", "MENU", "MENU\nlone")
     assert len(got) == len(rows)
     assert site_lines.without_boilerplate(docs.limit(0)).columns == docs.columns
+
+
+def test_rare_frames_go_and_near_copies_keep_their_text(spark):
+    rng = random.Random(7)
+    story = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    texts = [" ".join(story(40)) for _ in range(600)]
+    framed = {k: f"HOME\nNEWS AND MORE\n{texts[k]}\nCONTACT" for k in range(12)}
+    lines = [story(12) for _ in range(6)]
+    copies = {}
+    for k in range(12, 37):
+        changed = [list(x) for x in lines]
+        changed[k % 6][k % 12] = f"x{k}"
+        copies[k] = "\n".join(map(" ".join, changed))
+    docs = spark.createDataFrame([(k, (framed | copies).get(k, x), "a") for k, x in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in site_lines.without_boilerplate(docs).collect()}
+    assert {k: got[k] for k in framed} == {k: texts[k] for k in framed}
+    assert {k: got[k] for k in copies} == copies
