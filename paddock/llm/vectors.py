@@ -3,10 +3,13 @@
 Every pass sorts all vectors by the signs of their projections on random directions, read as one
 long number, so vectors that point the same way come to stand close together. Each vector is
 compared with a bounded number of neighbours, and the verified pairs of all passes are united.
+Passes with fresh directions follow until they connect almost nothing new, so that large tables and
+dense groups get as many as they need.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +20,16 @@ from pyspark.sql import functions as F
 from paddock.llm.frames import stored
 from paddock.llm.graph import components
 
-PASSES, BITS = 16, 48
+#: Passes in a round, and signs in a sort key.
+PASSES, BITS = 8, 48
+#: The last round adds at most this share of all connections.
+NEW_LINKS = 0.001
 #: Neighbours that a vector is compared with in a pass, on either side.
 WINDOW = 48
 #: Vectors on each side of a comparison within a group.
 TILE = 256
+#: What a comparison returns: links, and vectors at the edges of partitions.
+COLUMNS = ["a", "b", "pass", "key", "id", "v"]
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -40,14 +48,14 @@ def _by_size(batch: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.T
         yield batch.filter(pa.array(sizes == size))
 
 
-def _keys(vectors: DataFrame) -> DataFrame:
-    """Each vector once per pass, with the pass's sort ``key``."""
+def _keys(vectors: DataFrame, turn: int) -> DataFrame:
+    """Each vector once per pass of a round, with the pass's sort ``key``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
         for batch in batches:
             for part in _by_size(batch):
                 rows = _matrix(part.column("v"))
-                directions = np.random.default_rng(rows.shape[1]).standard_normal(
+                directions = np.random.default_rng((rows.shape[1], turn)).standard_normal(
                     (PASSES, rows.shape[1], BITS))
                 for k, direction in enumerate(directions):
                     yield pa.RecordBatch.from_arrays(
@@ -58,20 +66,39 @@ def _keys(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", "v").mapInArrow(scan, "pass int, key long, id long, v array<double>")
 
 
+def _edge(k: int, keys: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """Vectors at an edge of a partition, in the columns of ``_neighbours``."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    none = pa.nulls(len(rows), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [none, none, pa.array(np.full(len(rows), k, np.int32)), pa.array(keys), pa.array(ids),
+         pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))], names=COLUMNS)
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """Links between sorted vectors at most ``WINDOW`` places apart; enough of them to connect
-    all that such links connect."""
-    last: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    """Links ``a``, ``b`` between sorted vectors at most ``WINDOW`` places apart; enough of them to
+    connect all that such links connect.
+
+    The other columns hold the first and last vectors of the partition, whose neighbours may be in
+    the partitions beside it.
+    """
+    last: dict[tuple[int, int], tuple[np.ndarray, ...]] = {}
+    first, begun = None, Counter()
     for batch in batches:
         for k in np.unique(passes := batch.column("pass").to_numpy()):
+            first = k if first is None else first
             for part in _by_size(batch.filter(pa.array(passes == k))):
                 rows, ids = _matrix(part.column("v")), part.column("id").to_numpy()
+                keys = part.column("key").to_numpy()
                 slot = int(k), rows.shape[1]
+                if k == first and (room := WINDOW - begun[slot]) > 0:
+                    yield _edge(int(k), keys[:room], ids[:room], rows[:room])
+                    begun[slot] += len(rows)
                 if slot in last:
-                    rows = np.concatenate((last[slot][0], rows))
-                    ids = np.concatenate((last[slot][1], ids))
+                    keys, ids, rows = map(np.concatenate, zip(last[slot], (keys, ids, rows),
+                                                              strict=True))
                 last = {s: x for s, x in last.items() if s[0] == k} | {
-                    slot: (rows[-WINDOW:], ids[-WINDOW:])}
+                    slot: (keys[-WINDOW:], ids[-WINDOW:], rows[-WINDOW:])}
                 found = []
                 for d in range(1, min(WINDOW, len(rows) - 1) + 1):
                     near = np.flatnonzero(
@@ -85,8 +112,37 @@ def _neighbours(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa
                     np.minimum.at(label, label[b], low)
                     label = label[label]
                 moved = np.flatnonzero(label != np.arange(len(rows)))
+                none = [pa.nulls(len(moved), kind) for kind in (
+                    pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.float64()))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[moved]), pa.array(ids[label[moved]])], names=["a", "b"])
+                    [pa.array(ids[moved]), pa.array(ids[label[moved]]), *none], names=COLUMNS)
+    for (k, _), edge in last.items():
+        yield _edge(k, *edge)
+
+
+def _round(vectors: DataFrame, turn: int, cosine: float) -> DataFrame:
+    """The links that a round of passes finds."""
+    order = ["pass", "key", "id"]
+    compare = lambda df: df.sortWithinPartitions(*order).mapInArrow(
+        lambda x: _neighbours(x, cosine),
+        "a long, b long, pass int, key long, id long, v array<double>")
+    inner = stored(compare(_keys(vectors, turn).repartitionByRange(*order)), "vector-links")
+    edges = inner.where("pass is not null").select(*order, "v").distinct()
+    return (inner.where("a is not null").select("a", "b")
+            .union(compare(edges.repartition("pass")).where("a is not null").select("a", "b")))
+
+
+def _groups(vectors: DataFrame, cosine: float) -> DataFrame:
+    """``node`` and ``label`` of all linked vectors, from as many rounds as bring new links."""
+    links, joined, turn = None, 0, 0
+    while True:
+        found = _round(vectors, turn, cosine)
+        groups = components(found if links is None else links.union(found))
+        # Each connection of two groups makes one label less.
+        now = groups.agg(F.count("*") - F.countDistinct("label")).first()[0]
+        if turn and now - joined <= NEW_LINKS * now:
+            return groups
+        links, joined, turn = groups.toDF("a", "b"), now, turn + 1
 
 
 def _partners(members: DataFrame, cosine: float) -> DataFrame:
@@ -135,12 +191,7 @@ def linked_vectors(vectors: DataFrame, id_column: str = "vec_id",
     finite = ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = stored(every.where(F.col("id").isNotNull() & finite
                                & F.exists("v", lambda x: x != 0)).dropDuplicates(["uid"]), "vectors")
-    passes = _keys(sound)
-    ordered = (passes.repartitionByRange("pass", "key", "id")
-               .sortWithinPartitions("pass", "key", "id"))
-    links = stored(ordered.mapInArrow(lambda x: _neighbours(x, cosine), "a long, b long"),
-                   "vector-links")
-    groups = components(links)
+    groups = _groups(sound, cosine)
     least = stored(groups.groupBy("label").agg(F.min("node").alias("component_id")), "least")
     members = stored(sound.join(groups.withColumnRenamed("node", "id"), "id"), "members")
     own = stored(groups.join(least, "label").select(F.col("node").alias("id"), "component_id"),

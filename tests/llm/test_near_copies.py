@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from paddock.llm.graph import components
@@ -100,3 +101,18 @@ def test_vectors_match_every_pair_compared(spark):
         a: sum(a != b and near(a, b) for b in ids) for a in ids}
     assert {i: r.component_id for i, r in got.items()} == classes(list(ids), near)
     assert linked_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_a_dense_group_are_found(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    centre, n = unit(rng.normal(size=64)), 12_000
+    rows = unit(np.sqrt(0.8) * centre + np.sqrt(0.2) * unit(rng.normal(size=(n, 64))))
+    rows[:400] = unit(rows[400:800] + 0.32 * unit(rng.normal(size=(400, 64))))
+    near = [(a + k, b) for k in range(0, n, 2000)
+            for a, b in zip(*np.nonzero(rows[k:k + 2000] @ rows.T >= 0.95), strict=True) if a + k < b]
+    assert len(near) > 200
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(rows)],
+                                  "vec_id long, embedding array<double>")
+    group = {r.id: r.component_id for r in linked_vectors(table).collect()}
+    assert sum(group[a] == group[b] for a, b in near) >= 0.99 * len(near)
