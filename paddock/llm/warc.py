@@ -6,6 +6,7 @@ line that starts a valid record, goes on from there, and reports the bytes in be
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -95,20 +96,50 @@ def write_archives(records: DataFrame, path: str, date: str) -> None:
      .write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
-def _member(data: memoryview, start: int) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at ``start``; None if it fails its own checks."""
+def _member(data: memoryview, start: int, hurt: int | None = None) -> tuple[bytes, int | None]:
+    """Content and end of the gzip member at ``start``. If it fails its own checks, the end is None
+    and the content is what comes before the damage, which is in the piece at ``hurt``."""
     inflate, parts, at = zlib.decompressobj(wbits=31), [], start
     try:
         while not inflate.eof:
             if at >= len(data):
-                return None
-            parts.append(inflate.decompress(data[at:at + 65536]))
-            at += 65536
+                return b"".join(parts), None
+            step = 1 if hurt is not None and at >= hurt else 65536
+            parts.append(inflate.decompress(data[at:at + step]))
+            at += step
     except zlib.error:
-        return None
+        # A second try takes that piece byte by byte, to lose nothing that comes before the damage.
+        return _member(data, start, at) if hurt is None else (b"".join(parts), None)
     return b"".join(parts), min(at, len(data)) - len(inflate.unused_data)
 
 
+def _sha1(digest: str) -> str:
+    """A digest header's SHA-1 in hex, which may be written in hex or base32; empty for others."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() != "sha1":
+        return ""
+    if len(value) == 32:
+        try:
+            return base64.b32decode(value, casefold=True).hex()
+        except ValueError:
+            return value
+    return value.lower()
+
+
+def _intact(headers: dict, content: bytes) -> bool | None:
+    """Whether a block has its digest; None if there is none to compare with.
+
+    The payload of an HTTP response is its body, but some writers take the whole block.
+    """
+    if whole := _sha1(headers.get("warc-block-digest", "")):
+        return hashlib.sha1(content).hexdigest() == whole
+    digest = _sha1(headers.get("warc-payload-digest", ""))
+    if headers.get("warc-type") != "response" or not digest:
+        return None
+    body = content.partition(_END)[2] if content.startswith(b"HTTP/") else content
+    return digest in (hashlib.sha1(body).hexdigest(), hashlib.sha1(content).hexdigest())
+
+
 def _record(data: bytes | memoryview, start: int) -> tuple[dict, bytes, int] | None:
     """Headers, block and end of the record at ``start``; None if it is not whole and right."""
     found = bytes(data[start:start + 65536])
@@ -124,35 +155,53 @@ def _record(data: bytes | memoryview, start: int) -> tuple[dict, bytes, int] | N
     if bytes(data[end:end + len(_END)]) != _END:
         return None
     content = bytes(data[block:end])
-    digest = headers.get("warc-payload-digest", "")
-    if (headers.get("warc-type") == "response" and digest.startswith("sha1:")
-            and hashlib.sha1(content).hexdigest() != digest[5:]):
+    if _intact(headers, content) is False:
         return None
     return headers, content, end + len(_END)
 
 
+def _records(content: bytes) -> Iterator[tuple[dict | None, bytes]]:
+    """Headers and block of each valid record of a gzip member; None for each damaged part."""
+    at, damaged = 0, False
+    while at < len(content):
+        if record := _record(content, at):
+            yield record[:2]
+            at, damaged = record[2], False
+        else:
+            if not damaged:
+                yield None, b""
+            damaged, following = True, content.find(_VERSION, at + 1)
+            at = following if following >= 0 else len(content)
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
     """``(position, length, headers, block)`` of each valid record, and of each gap between them,
-    whose headers are None. Together they cover ``data``, but for empty gzip members."""
+    whose headers are None. Together they cover ``data``, but for empty gzip members.
+
+    Records of one gzip member, and damaged parts between them, have the member's position and
+    length. If the member itself is damaged, records in it that have their digest come with length
+    0, and a gap follows.
+    """
     view, at, gap = memoryview(data), 0, None
     while at < len(data):
         found, end = [], at
         if data.startswith(_MEMBER, at):
-            if member := _member(view, at):
-                content, end = member
-                inner = 0
-                while inner < len(content) and (record := _record(content, inner)):
-                    found.append(record[:2])
-                    inner = record[2]
-                end = end if inner == len(content) else at
+            content, stop = _member(view, at)
+            found = list(_records(content))
+            if stop is None:
+                found = [x for x in found if x[0] is not None and _intact(*x)]
+            elif not content or any(headers is not None for headers, _ in found):
+                end = stop
+            else:
+                found = []
         elif record := _record(view, at):
             found, end = [record[:2]], record[2]
+        if gap is not None and (found or end > at):
+            yield gap, at - gap, None, b""
+            gap = None
+        for headers, block in found:
+            yield at, end - at, headers, block
         if end > at:
-            if gap is not None:
-                yield gap, at - gap, None, b""
-                gap = None
-            for headers, block in found:
-                yield at, end - at, headers, block
             at = end
         else:
             gap = at if gap is None else gap
@@ -187,7 +236,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     if headers is None:
                         row["problem"] = "no valid record"
                     else:
-                        digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
+                        digest = headers.get("warc-payload-digest", "")
+                        digest = _sha1(digest) or digest
                         size = headers.get("x-payload-length", "")
                         row |= {
                             "record_id": inner(headers.get("warc-record-id")),

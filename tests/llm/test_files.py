@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 import zlib
@@ -35,8 +37,6 @@ def test_archives_come_back_whole(spark, scratch_dir):
 
 
 def test_damaged_archives_lose_only_damaged_records():
-    import hashlib
-
     def record(k):
         body = f"payload {k} ".encode() * 50
         head = (f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:record:{k}>\r\n"
@@ -64,6 +64,27 @@ def test_damaged_archives_lose_only_damaged_records():
         assert at == len(data) + 40 and any(h is None for _, _, h, _ in found)
 
 
+def test_records_of_other_writers_are_valid():
+    body = b"<p>page</p>" * 9
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+
+    def record(k, content, digest):
+        head = (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: {k}\r\n"
+                f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(content)}\r\n\r\n")
+        return head.encode() + content + b"\r\n\r\n"
+
+    sha1 = hashlib.sha1(body)
+    good = [record(1, block, base64.b32encode(sha1.digest()).decode()),
+            record(2, block, sha1.hexdigest()), record(3, body, sha1.hexdigest().upper())]
+    ids = lambda data: [h and h["warc-record-id"] for _, _, h, _ in warc.salvage(data)]
+    assert ids(b"".join(good)) == ["1", "2", "3"]
+    # A deliberately corrupted record between good ones, in one gzip member.
+    hurt = good[1].replace(b"page", b"pagf", 1)
+    assert ids(zlib.compress(good[0] + hurt + good[2], wbits=31)) == ["1", None, "3"]
+    # The same with a corrupted end of the member.
+    assert ids(zlib.compress(b"".join(good), wbits=31)[:-8] + bytes(8)) == ["1", "2", "3", None]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     folder = os.environ.get("TOKENIZER_DIR")
