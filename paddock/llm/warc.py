@@ -140,21 +140,19 @@ def _intact(headers: dict, content: bytes) -> bool | None:
     return digest in (hashlib.sha1(body).hexdigest(), hashlib.sha1(content).hexdigest())
 
 
-def _record(data: bytes | memoryview, start: int) -> tuple[dict, bytes, int] | None:
+def _record(data: bytes, start: int) -> tuple[dict, bytes, int] | None:
     """Headers, block and end of the record at ``start``; None if it is not whole and right."""
-    found = bytes(data[start:start + 65536])
-    stop = found.find(_END)
-    if not found.startswith(_VERSION) or stop < 0:
+    if not data.startswith(_VERSION, start) or (stop := data.find(_END, start)) < 0:
         return None
-    pairs = (x.partition(":") for x in found[:stop].decode("utf-8", "replace").split("\r\n")[1:])
+    pairs = (x.partition(":") for x in data[start:stop].decode("utf-8", "replace").split("\r\n")[1:])
     headers = {name.strip().lower(): value.strip() for name, _, value in pairs}
     if not headers.get("content-length", "").isdigit():
         return None
-    block = start + stop + len(_END)
+    block = stop + len(_END)
     end = block + int(headers["content-length"])
-    if bytes(data[end:end + len(_END)]) != _END:
+    if data[end:end + len(_END)] != _END:
         return None
-    content = bytes(data[block:end])
+    content = data[block:end]
     if _intact(headers, content) is False:
         return None
     return headers, content, end + len(_END)
@@ -194,7 +192,7 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
                 end = stop
             else:
                 found = []
-        elif record := _record(view, at):
+        elif record := _record(data, at):
             found, end = [record[:2]], record[2]
         if gap is not None and (found or end > at):
             yield gap, at - gap, None, b""

@@ -85,6 +85,12 @@ def test_records_of_other_writers_are_valid():
     assert ids(zlib.compress(b"".join(good), wbits=31)[:-8] + bytes(8)) == ["1", "2", "3", None]
 
 
+def test_records_with_long_headers_come_back():
+    head = f"WARC/1.1\r\nWARC-Target-URI: http://a/{'x' * 70_000}\r\nContent-Length: 2\r\n\r\n"
+    for data in (record := head.encode() + b"ab\r\n\r\n", zlib.compress(record, wbits=31)):
+        assert [block for _, _, _, block in warc.salvage(data)] == [b"ab"]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     folder = os.environ.get("TOKENIZER_DIR")
