@@ -1,7 +1,7 @@
 """Personal data in texts: sure patterns, and look-alikes that boosted trees judge.
 
 Generous patterns propose spans, which may overlap. Gradient-boosted trees judge each by its format
-and context. They learn from the spans that strict checks settle, on a bounded sample, and the
+and context. They learn from sure spans rewritten into other notations, on a bounded sample, and the
 threshold is set on documents that they have not seen. Spans that pass the strict checks always
 count; the trees add others.
 """
@@ -9,6 +9,7 @@ count; the trees add others.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -26,12 +27,22 @@ STRICT = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_DOT = r" ?(?:\.|[(\[](?:dot|\.)[)\]]) ?"
 #: Generous patterns: spelled-out addresses, and groups of digits in any common notation.
 WIDE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]) ?[a-z0-9-]++"
              r"(?: ?(?:\.|[(\[]dot[)\]]) ?[a-z0-9-]++)++",
+    "ip": rf"(?i)(?<![0-9.])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}(?!\.?[0-9])",
+    "card": r"(?<![0-9A-Za-z.])[0-9](?:[ ._/-]{0,3}+[0-9]){14,18}+(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z.])[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){6,18}+(?![0-9A-Za-z])",
 }
+#: Other notations of sure spans, as replacements one after another.
+REWRITTEN = {
+    "email": ((r"@", " (at) "), (r"\.(?=[^()]*$)", " (dot) ")),
+    "ip": ((r"\.", "[.]"),),
+    "card": ((r"[ -]", ""), (r"([0-9]{4})(?=[0-9])", "$1.")),
+    "phone": ((r"^\+[0-9]{1,3}?(?=[^0-9]|[0-9]{7,10}$)[ .-]*", ""),),
+}
 #: Documents that the trees learn from at most, and the precision that the threshold must reach.
 SAMPLE, PRECISION = 4_000, 0.98
 #: Characters before a span that count as its context, and words that announce personal data.
@@ -90,22 +101,35 @@ def _sure(text: Column, kind: str) -> Column:
         F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
-def _features(text: Column, span: Column) -> Column:
+def _right_numbers(kind: str, value: Column) -> Column:
+    """``_passes`` for any notation."""
+    return _passes(kind, F.regexp_replace(value, "[^0-9]+", ".") if kind == "ip" else value)
+
+
+def _announced(text: Column, span: Column) -> Column:
+    return F.rlike(_before(text, span), F.lit(HINTS))
+
+
+def _before(text: Column, span: Column) -> Column:
+    return F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)),
+                       F.least(span["start"], F.lit(CONTEXT)))
+
+
+def _features(text: Column, span: Column, kind: str) -> Column:
     """Format of a span and its context, as numbers.
 
     The signs that the strict patterns ask for (``@`` and a leading ``+``) are left out, so that the
-    trees learn what else such spans look like.
+    trees learn what else such spans look like. So are announcing words, which the labels use.
     """
     value, digits = span["value"], _digits(span["value"])
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)),
-                         F.least(span["start"], F.lit(CONTEXT)))
+    before = _before(text, span)
     after = F.substring(text, span["end"] + 1, F.lit(1))
     yes = lambda condition: condition.cast("double")
     return F.array(*[x.cast("double") for x in (
         F.length(value), F.length(digits), F.size(F.split(value, "[^0-9]+")),
         yes(F.contains(value, F.lit("("))), yes(F.contains(value, F.lit("."))),
         yes(F.contains(value, F.lit("-"))), yes(F.contains(value, F.lit("/"))),
-        yes(F.rlike(value, F.lit("[A-Za-z]"))), yes(F.rlike(before, F.lit(HINTS))),
+        yes(F.rlike(value, F.lit("[A-Za-z]"))), F.lit(KINDS.index(kind)), yes(_right_numbers(kind, value)),
         yes(F.rlike(before, F.lit("[0-9] ?$"))), yes(F.rlike(after, F.lit("[ ,.;]"))))])
 
 
@@ -113,7 +137,7 @@ def _proposed(text: Column, kind: str) -> Column:
     """Spans of the generous pattern of a kind, with what the trees look at as ``f``."""
     return F.transform(spans(text, WIDE[kind]), lambda x: F.struct(
         F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
-        _features(text, x).alias("f")))
+        _features(text, x, kind).alias("f")))
 
 
 def spans_of(kind: str) -> Column:
@@ -143,17 +167,45 @@ def _overlaps(span: Column) -> Column:
                     & (span["start"] < x["end"]))
 
 
+def _examples(marked: DataFrame) -> DataFrame:
+    """``doc_id``, features ``f`` and ``label`` of spans whose label does not depend on notation.
+
+    Personal data are the sure spans in another notation, each in its own context. Other spans are
+    proposed ones that are not sure, unless their numbers are right and the context announces them:
+    those may well be personal data, and are left out.
+    """
+    text, x = F.col("_text"), F.col("x")
+    parts = []
+    for kind in KINDS:
+        other = x["value"]
+        for pattern, replacement in REWRITTEN[kind]:
+            other = F.regexp_replace(other, pattern, replacement)
+        again = (marked.select("doc_id", "_text", F.explode(kind).alias("x"))
+                 .select("doc_id", _before(text, x).alias("before"), other.alias("other"),
+                         F.substring(text, x["end"] + 1, F.lit(CONTEXT)).alias("after"))
+                 .select("doc_id", F.length("before").alias("at"), F.length("other").alias("n"),
+                         F.concat("before", "other", "after").alias("_text")))
+        parts.append(again.select("doc_id", "at", "n", F.explode(_proposed(text, kind)).alias("x"))
+                     .where((x["start"] < F.col("at") + F.col("n")) & (x["end"] > F.col("at")))
+                     .select("doc_id", "x.f", F.lit(1.0).alias("label")))
+        value = F.substring(text, x["start"] + 1, x["end"] - x["start"])
+        parts.append(marked.select("doc_id", "_text", *KINDS, F.explode("_wide").alias("x"))
+                     .where((x["kind"] == kind) & ~_overlaps(x)
+                            & ~(_right_numbers(kind, value) & _announced(text, x)))
+                     .select("doc_id", "x.f", F.lit(0.0).alias("label")))
+    return reduce(DataFrame.union, parts)
+
+
 def trained(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
             sample: int = SAMPLE) -> Judge | None:
-    """Trees fitted on the proposed spans of at most ``sample`` documents with any; None if the
-    sample has spans of one sort only, so that there is nothing to learn."""
+    """Trees fitted on the spans of at most ``sample`` documents with any; None if the sample has
+    spans of one sort only, so that there is nothing to learn."""
     has = F.rlike(F.col(text_column).cast("string"), F.lit(r"[0-9]{3}|@"))
     some = docs.where(has).orderBy(F.xxhash64(id_column)).limit(sample)
-    rows = stored(
-        _marked(some, id_column, text_column).select("doc_id", *KINDS, F.explode("_wide").alias("x"))
-        .select(array_to_vector("x.f").alias("features"), _overlaps(F.col("x")).cast("double")
-                .alias("label"), (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("test")),
-        "proposed-spans")
+    marked = stored(_marked(some, id_column, text_column), "sampled-texts")
+    rows = stored(_examples(marked).select(
+        array_to_vector("f").alias("features"), "label",
+        (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("test")), "proposed-spans")
     seen = rows.where("not test").coalesce(1)
     if seen.select("label").distinct().count() < 2:
         return None

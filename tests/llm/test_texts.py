@@ -78,6 +78,27 @@ def test_trees_add_look_alikes_and_keep_sure_spans(spark):
     assert personal_data.trained(docs.limit(0)) is None
 
 
+def test_trees_add_common_look_alikes_of_every_kind(spark):
+    # All addresses and numbers here are made up for the test.
+    rng, texts = random.Random(9), []
+    for k in range(200):
+        number = f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+        ip = [str(rng.randrange(1, 255)) for _ in range(4)]
+        texts += [f"call +1 {number} now", f"call {number} now", f"write to a{k}@site.com today",
+                  f"write to a{k} (at) site (dot) com today", f"from {'.'.join(ip)} again",
+                  "pay by 4111 1111 1111 1111 now", f"about {rng.randrange(10**7, 10**8)} were sold",
+                  f"part {rng.randrange(10**15, 10**16)} is sold out"]
+    extra = ["from 10[.]1[.]2[.]3 again", "pay by 4111.1111.1111.1111 now"]
+    docs = spark.createDataFrame(list(enumerate(texts + extra)), "doc_id long, text string")
+    judge = personal_data.trained(docs.where(f"doc_id < {len(texts)}"))
+    kinds = {r.doc_id: {x.kind for x in r.added}
+             for r in personal_data.personal_data(docs, judge).collect()}
+    assert all(kinds[k] == {"phone"} for k in range(1, len(texts), 8))
+    assert all(kinds[k] == {"email"} for k in range(3, len(texts), 8))
+    assert not any(kinds[k] for k in range(6, len(texts), 8))
+    assert "ip" in kinds[len(texts)] and "card" in kinds[len(texts) + 1]
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = ("a train leaves Paris with 120 people and drives 80 km per hour until it stops in Lyon "
             "where 120 people leave the train")
