@@ -8,6 +8,7 @@ aligned in columns.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -34,6 +35,8 @@ IMPLIED = {
     **{x: ({"p"}, {"table", "td", "th", "button"}) for x in BLOCK - {"li", "dt", "dd", "option"}},
     "body": ({"head"}, set()),
 }
+#: What may stand in a head; other tags and text end it.
+IN_HEAD = {"head", "base", "link", "meta", "noscript", "script", "style", "template", "title"}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
@@ -54,6 +57,8 @@ class _Builder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         ends, limits = IMPLIED.get(tag, ((), ()))
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in ends:
@@ -81,6 +86,8 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and _BLANKS.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -123,10 +130,27 @@ def _rows(node: _Node) -> list[list[_Node]]:
     return [row for row in rows if row]
 
 
-def _table(node: _Node, page: _Page) -> None:
+def _holds_rows(node: _Node) -> bool:
+    return node.tag == "tr" or node.tag not in ("table", "caption") and any(
+        isinstance(x, _Node) and _holds_rows(x) for x in node.children)
+
+
+def _strays(node: _Node) -> Iterator[_Node | str]:
+    """Captions, and what stands in a table or its parts but in no cell."""
     for x in node.children:
-        if isinstance(x, str) or x.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup", "col"):
-            _render(x, page, False)  # captions and text that strayed into the table
+        if isinstance(x, str):
+            yield x
+        elif x.hidden or node.tag == "tr" or x.tag in ("colgroup", "col"):
+            continue
+        elif x.tag in ("thead", "tbody", "tfoot") or _holds_rows(x):
+            yield from _strays(x)
+        else:
+            yield x
+
+
+def _table(node: _Node, page: _Page) -> None:
+    for x in _strays(node):
+        _render(x, page, False)
     page.end_line()
     cells = [[_lines(cell) or [""] for cell in row] for row in _rows(node)]
     width = [0] * max(map(len, cells), default=0)

@@ -27,6 +27,13 @@ def test_page_text_of_odd_pages(spark):
     assert [r.text for r in with_text(pages).orderBy("page_id").collect()] == ["a", ""]
 
 
+def test_page_text_without_head_end_and_beside_cells():
+    assert page_text("<head><title>T</title><p>Hello") == "Hello"
+    assert page_text("<head><meta charset=x>\n<style>p {}</style>\nHello <b>you</b>") == "Hello you"
+    assert page_text("<table><tbody>one<tr>two<td>a<td>b<tr><td>c</table>") == "onetwo\na  b\nc"
+    assert page_text("<table><tbody><div>one</div><tr><td>a</table>") == "one\na"
+
+
 def luhn(digits):
     odd, even = digits[-1::-2], digits[-2::-2]
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
