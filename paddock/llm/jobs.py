@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (contamination, html_text, minhash, packing, personal_data, quality,
-                         sharding, site_lines, vectors, warc)
+                         sentence_pieces, sharding, site_lines, vectors, warc)
 from paddock.session import workspace
 
 
@@ -106,3 +106,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.scored(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as SentencePiece ids and back: the number of ids and digests of both."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = _table(spark, folder, "documents").select(
+        "doc_id", sentence_pieces.encode(F.col("text"), path).alias("ids"))
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(sentence_pieces.decode(F.col("ids"), path), 256)
+                      .alias("decoded_sha256"))
