@@ -52,3 +52,16 @@ def numbered(df: DataFrame, key: str, order: list[Column], name: str) -> DataFra
     return (ranked.join(offsets, same)
             .withColumn(name, (F.col("_before") + F.col("_within")).cast("long"))
             .drop("_block", "_within", "_key", "_of", "_before"))
+
+
+def weighed_lookup(left: DataFrame, right: DataFrame, on: str, weight: str) -> DataFrame:
+    """Left join of ``right``, one row per key, whose ``weight`` counts the rows of ``left`` with it.
+
+    Keys that hold a thousandth of all rows or more, of which there are a thousand at most, are
+    broadcast, so that a hot key stays where its rows are; all others are joined by shuffle. Both
+    tables are read twice: store them first if they are dear.
+    """
+    heavy = F.col(weight) * 1000 >= F.lit(right.agg(F.sum(weight)).first()[0] or 0)
+    hot = right.where(heavy)
+    rest = left.join(F.broadcast(hot.select(on)), on, "left_anti").join(right.where(~heavy), on, "left")
+    return left.join(F.broadcast(hot), on).unionByName(rest)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (contamination, html_text, minhash, packing, personal_data, quality,
-                         sentence_pieces, sharding, site_lines, vectors, warc)
+                         sentence_pieces, sharding, site_lines, token_alignment, vectors, warc)
 from paddock.session import workspace
 
 
@@ -117,3 +117,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
                       F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(sentence_pieces.decode(F.col("ids"), path), 256)
                       .alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer correspond on each document."""
+    files = os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment(
+        _table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+        os.path.join(files, "piece_bpe_32k.model"))

@@ -2,8 +2,8 @@
 
 Byte-pair models merge the pair of neighbouring symbols whose piece has the best rank, the leftmost
 first, until no pair is a piece. Here the different words of many texts are merged together: each
-round finds every word's best rank and merges all places that have it, then closes the gaps. Words
-that occur often are merged once.
+round finds every word's best rank and merges all places that have it, then closes the gaps. A cache
+keeps the ids of the words merged last.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from paddock.llm import words
+from paddock.llm.tokens import IdCache
 
 #: Bytes of text encoded at a time; a task's memory grows with it.
 BLOCK = 1 << 20
@@ -66,6 +67,7 @@ class PieceModel:
                 if left >= 0 and right >= 0:
                     self.pairs[left << 21 | right] = (ranks[k], k)
         self._place_pairs()
+        self.cache = IdCache(np.uint32)
         # Pieces that can merge again at no worse a rank than their own.
         self.hasty = np.zeros(self.size + 0x110000, dtype=bool)
         for pair, (rank, _) in self.pairs.items():
@@ -198,15 +200,28 @@ class PieceModel:
         new[ends] = True
         edges = np.flatnonzero(new)
         starts, stops = edges[:-1], edges[1:]
-        _, first, back = np.unique(words.hash_spans(data, starts, stops), return_index=True,
-                                   return_inverse=True)
-        ids, of = self._words(data, starts[first], stops[first])
-        count = np.bincount(of, minlength=len(first))
-        begin = np.cumsum(count) - count
-        sizes = count[back]
-        total = np.concatenate(([0], np.cumsum(sizes)))
-        flat = ids[np.repeat(begin[back] - total[:-1], sizes) + np.arange(total[-1])]
-        return flat, total[np.searchsorted(starts, ends, "left")]
+
+        def encoded(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            ids, of = self._words(data, starts[new], stops[new])
+            return ids, np.bincount(of, minlength=len(new))
+
+        ids, total = self.cache.ids_of(words.hash_spans(data, starts, stops), encoded)
+        return ids.astype(np.int64), total[np.searchsorted(starts, ends, "left")]
+
+    def parts(self, text: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """A text in parts of about ``size`` bytes, cut where no piece can lie."""
+        start = 0
+        while start < len(text):
+            end = start + size
+            while end < len(text):
+                near = text[end - 1:end + size]
+                free = np.flatnonzero(~self.meet[near[:-1], near[1:]] & ~_CONTINUES[near[1:]])
+                if len(free):
+                    end += int(free[0])
+                    break
+                end += size
+            yield text[start:end]
+            start = end
 
     def _words(self, data: np.ndarray, starts: np.ndarray,
                stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -268,22 +283,6 @@ def model_at(path: str) -> PieceModel:
     return _models[path]
 
 
-def _blocks(model: PieceModel, text: np.ndarray) -> Iterator[np.ndarray]:
-    """``text`` in pieces of about ``BLOCK`` bytes, cut where no piece of the model can lie."""
-    start = 0
-    while start < len(text):
-        end = start + BLOCK
-        while end < len(text):
-            part = text[end - 1:end + BLOCK]
-            free = np.flatnonzero(~model.meet[part[:-1], part[1:]] & ~_CONTINUES[part[1:]])
-            if len(free):
-                end += int(free[0])
-                break
-            end += BLOCK
-        yield text[start:end]
-        start = end
-
-
 def encoded_texts(model: PieceModel, column: pa.Array) -> Iterator[np.ndarray]:
     """The ids of each text of a column, without begin and end. Short texts are encoded together,
     long ones in blocks; a null or empty text has no ids."""
@@ -303,7 +302,7 @@ def encoded_texts(model: PieceModel, column: pa.Array) -> Iterator[np.ndarray]:
             yield from together()
             group, size = [], 0
             yield np.concatenate([model.encode(x, np.array([len(x)]))[0]
-                                  for x in _blocks(model, text)])
+                                  for x in model.parts(text, BLOCK)])
             continue
         group.append(text)
         size += len(text)
