@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import analysis, audits, history, reports
+from paddock.plans import analysis, audits, corrections, history, reports
 from paddock.plans.conform import CONFORM
 from paddock.plans.ingest import load_feed, load_history, processed_as_of
 from paddock.plans.layers import Layers
@@ -389,6 +389,27 @@ def replay_old_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     return layers.table("results").read()
 
 
+def _loaded_layers(spark: SparkSession, raw_dir: str, name: str):
+    """All twelve tables as they stand after the last batch."""
+    feeds, layers = _feeds(spark, raw_dir), _layers(spark, name)
+    history.backfill(layers, feeds)
+    return feeds, layers
+
+
+def retract_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Takes the second batch with results back from all tables; the widened results after it."""
+    feeds, layers = _loaded_layers(spark, raw_dir, "retract_batch")
+    corrections.retract_batch(layers, feeds, feeds.dates("results")[:2][-1])
+    return layers.table("race_results").read().drop("created_date")
+
+
+def erase_driver(spark: SparkSession, raw_dir: str, driver_id: int = 1) -> DataFrame:
+    """Erases a driver from all tables; the driver standings after it."""
+    feeds, layers = _loaded_layers(spark, raw_dir, "erase_driver")
+    corrections.erase_driver(layers, feeds, driver_id)
+    return layers.table("driver_standings").read()
+
+
 # -- reports on the pit-stop and lap-time feeds ------------------------------------------------
 
 

@@ -9,10 +9,16 @@ Race-keyed tables are partitioned by ``race_bucket = race_id div width`` rather
 one folder per race makes thousands of tiny files, while ranges of ids keep a weekly batch,
 whose races have neighbouring ids, inside a few partitions.  The bucket is a storage detail and
 never appears in what :meth:`StoredTable.read` returns.
+
+Replacing several partitions is not one step, so a job that is stopped in between could leave some of
+them missing.  The new partitions are therefore written beside the table first, with a note of what
+they replace, and copied in from there; the next writer finishes a copy that was stopped.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +39,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; it appears whole or not at all."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _hadoop_path(spark, path)
+    source = fs.open(p)
+    text = bytes(source.readAllBytes()).decode("utf-8")
+    source.close()
+    return text
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if it does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    return sorted(x.getPath().getName() for x in fs.listStatus(p)) if fs.exists(p) else []
+
+
 @dataclass
 class StoredTable:
     """A Parquet table at ``path`` with a fixed schema and an optional partition column.
@@ -135,13 +163,47 @@ class StoredTable:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(self.path)
 
-    def replace_partitions(self, df: DataFrame, sort_by: list[str] | None = None) -> None:
-        """Replace only the partitions that ``df`` holds rows for; others stay as they are."""
+    def replace_partitions(self, df: DataFrame, sort_by: list[str] | None = None,
+                           values: list | None = None) -> None:
+        """Replace the partitions that ``df`` holds rows for; others stay as they are.
+
+        ``values`` lists partitions that ``df`` has all rows of, so that those without any become
+        empty.  ``df`` may read this table, if :meth:`finish_rewrites` ran before it was defined.
+        """
         if self.partition_by is None or not self.exists():
             return self.replace(df, sort_by)
-        (self._prepare(df, sort_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_by).parquet(self.path))
+        self.finish_rewrites()
+        folder = f"{self._rewrites}/{uuid.uuid4().hex}"
+        self._prepare(df, sort_by).write.partitionBy(self.partition_by).parquet(folder)
+        full = {x.partition("=")[2] for x in folder_names(self.spark, folder)}
+        names = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values or ()]
+        plan = {"sort_by": list(sort_by or ()), "empty": [x for x in names if x not in full]}
+        write_text(self.spark, f"{folder}/_plan", json.dumps(plan))
+        self._copy_in(folder, plan)
+        path, fs = _hadoop_path(self.spark, folder)
+        fs.delete(path, True)  # made above
+
+    @property
+    def _rewrites(self) -> str:
+        return f"{self.path.rpartition('/')[0]}/_rewrites/{self.name}"
+
+    def _copy_in(self, folder: str, plan: dict) -> None:
+        rows = self.spark.read.schema(self._storage_schema()).parquet(folder)
+        (rows.sortWithinPartitions(self.partition_by, *plan["sort_by"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by).parquet(self.path))
+        inner = StructType([f for f in self._storage_schema() if f.name != self.partition_by])
+        for name in plan["empty"]:
+            if path_exists(self.spark, f"{self.path}/{self.partition_by}={name}"):
+                self.spark.createDataFrame([], inner).write.mode("overwrite").parquet(
+                    f"{self.path}/{self.partition_by}={name}")
+
+    def finish_rewrites(self) -> None:
+        """Finish copying partitions in where a job was stopped while it replaced them."""
+        for name in folder_names(self.spark, self._rewrites):
+            folder = f"{self._rewrites}/{name}"
+            if path_exists(self.spark, f"{folder}/_plan") and not path_exists(self.spark, f"{folder}/_done"):
+                self._copy_in(folder, json.loads(read_text(self.spark, f"{folder}/_plan")))
+                write_text(self.spark, f"{folder}/_done", "")
 
     def append(self, df: DataFrame) -> None:
         writer = self._prepare(df, None).write.mode("append")

@@ -108,6 +108,7 @@ def upsert_rows(
     batch is dropped and ``restore`` (the rows the batch replaced, saved before its first
     application) is put back before the upsert.
     """
+    table.finish_rewrites()
     if many_batches:
         source = replay_upserts(source, keys, batch_col)
     if materialize_source and table.exists():
@@ -152,6 +153,7 @@ def merge_columns(
     A target row whose ``created_col`` equals ``load_time`` was inserted by this same load (a
     re-run after a stop), so a match leaves it as inserted and the re-run changes nothing.
     """
+    table.finish_rewrites()
     src = source.select(*[c for c in table.columns if c not in (created_col, updated_col)])
     now = load_time.cast("timestamp")
     if not table.exists():

@@ -8,12 +8,14 @@ by name.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from paddock.operators.tables import RACE_BUCKET, StoredTable
+from paddock.operators.tables import (
+    RACE_BUCKET, StoredTable, folder_names, path_exists, read_text, write_text)
 
 _LINEAGE = "data_source string, file_date string, ingestion_date timestamp"
 
@@ -88,6 +90,11 @@ def schema_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def load_time_now() -> _dt.datetime:
+    """The current UTC time to the microsecond, as a batch's load time: two loads never share one."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
 class Layers:
     """Table locations under one root: ``<root>/processed/<table>`` and
     ``<root>/presentation/<table>``.
@@ -123,24 +130,37 @@ class Layers:
                            self.bucket_width)
 
     def prepare(self, reset: bool = False) -> None:
-        """Create both databases at their locations if missing; with ``reset``, also drop
-        the catalog entries of this library's tables in them, for a full reload.
+        """Create both databases at their locations if missing; with ``reset``, also drop this
+        library's tables with all their rows, for a full reload.
 
-        Tables are external (registered over their paths), so dropping an entry never deletes
-        data, and the databases themselves are kept: dropping a database can delete its
-        location.  A full reload needs a fresh root: ``reset`` refuses one that holds tables,
-        since loads would merge into their rows.
+        Tables are external (registered over their paths), so their catalog entries are dropped and
+        their files overwritten with empty tables.  Progress notes from before no longer count.  The
+        databases stay: dropping one can delete its location.
         """
-        if reset:
-            old = [n for n in (*PROCESSED_DDL, *PRESENTATION_DDL) if self.table(n).exists()]
-            if old:
-                raise FileExistsError(f"{self.root} already holds tables: {', '.join(old)}")
         for db, loc, names in ((self.processed_db, self.processed_root, PROCESSED_DDL),
                                (self.presentation_db, self.presentation_root, PRESENTATION_DDL)):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{loc}'")
-            if reset:
-                for name in names:
-                    self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+            for name in names if reset else ():
+                self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+                table = self.table(name)
+                if table.exists():
+                    table.finish_rewrites()
+                    table.replace(self.spark.createDataFrame([], table.schema))
+        if reset and path_exists(self.spark, f"{self.root}/_progress"):
+            write_text(self.spark, f"{self.root}/_progress/reset", load_time_now().isoformat())
+
+    def note(self, name: str, value: str = "") -> None:
+        """Keep a small note beside the layers, with the current time."""
+        write_text(self.spark, f"{self.root}/_progress/{name}",
+                   json.dumps({"time": load_time_now().isoformat(), "value": value}))
+
+    def notes(self, ending: str) -> list[str]:
+        """The values of all notes whose names end so, but for those from before the last reset."""
+        folder = f"{self.root}/_progress"
+        names = folder_names(self.spark, folder)
+        since = read_text(self.spark, f"{folder}/reset") if "reset" in names else ""
+        found = [json.loads(read_text(self.spark, f"{folder}/{x}")) for x in names if x.endswith(ending)]
+        return [x["value"] for x in found if x["time"] > since]
 
     def _seasons_note(self, file_date: str):
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(

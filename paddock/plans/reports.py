@@ -117,6 +117,7 @@ def update_race_results(layers: Layers, file_date: str, load_time: Column,
         .withColumn("created_date", load_time.cast("timestamp"))
     src = materialize(src)  # the lists below and the upsert read it
     table = layers.table("race_results")
+    table.finish_rewrites()
     rows = src.select(F.col("race_year").cast("bigint"), table.partition_value()).distinct().collect()
     new, parts = {r[0] for r in rows}, list({r[1] for r in rows})
     exists, old = table.exists(), set()
