@@ -16,7 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import analysis, audits, corrections, history, reports
+from paddock.plans import (
+    analysis, audits, corrections, dimensions, history, laps, reports, strength)
 from paddock.plans.conform import CONFORM
 from paddock.plans.ingest import load_feed, load_history, processed_as_of
 from paddock.plans.layers import Layers
@@ -436,6 +437,70 @@ def points_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analysis.points_progression(race_results_table(spark, raw_dir), races)
 
 
+def _processed(spark: SparkSession, raw_dir: str, *names: str) -> list[DataFrame]:
+    """Processed tables after the last batch."""
+    return [processed_table(name)(spark, raw_dir) for name in names]
+
+
+def lap_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Elapsed time, place and gaps on every lap of every race."""
+    return laps.lap_gaps(*_processed(spark, raw_dir, "lap_times"))
+
+
+def stint_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stints between pit stops, with their pace and how it fades."""
+    return laps.stint_pace(*_processed(spark, raw_dir, "lap_times", "pit_stops"))
+
+
+def lap_record_progress(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every lap that broke a circuit's record."""
+    lap_times, races = _processed(spark, raw_dir, "lap_times", "races")
+    return laps.lap_record_progress(materialize(lap_times), races)
+
+
+def reconcile_results_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Results that disagree with the lap times."""
+    return laps.reconcile_results_laps(*_processed(spark, raw_dir, "results", "lap_times"))
+
+
+def driver_car_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected scores of drivers in an average car and of teams with an average driver."""
+    return strength.driver_car_split(*_processed(spark, raw_dir, "results"))
+
+
+def podium_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chances of a podium in recent seasons, learned from earlier ones."""
+    return strength.podium_forecast(*_processed(spark, raw_dir, "results", "races"))
+
+
+def dimension_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the version history of each snapshot feed and lists all versions."""
+    root = workspace(spark, "dimension_history")
+    dimensions.write_histories(_feeds(spark, raw_dir), root)
+    return dimensions.dimension_history(spark, root)
+
+
+# The dominance rankings as named views: what each ranks, and over which seasons.
+RANKING_VIEWS = {
+    "alltime_dominant_driver": (analysis.dominant_drivers, None),
+    "lastdecade_dominant_driver": (analysis.dominant_drivers, analysis.DECADE),
+    "alltime_dominant_team": (analysis.dominant_teams, None),
+    "lastdecade_dominant_team": (analysis.dominant_teams, analysis.DECADE),
+}
+
+
+def ranking_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publishes the four dominance rankings as session views, for SQL, and shows them by name."""
+    scored = materialize(scored_table(spark, raw_dir))
+    shown = []
+    for view, (ranking, years) in RANKING_VIEWS.items():
+        ranking(scored, years=years).createOrReplaceTempView(view)
+        kind = view.rpartition("_")[2]
+        shown.append(f"SELECT '{view}' AS view_name, {kind}_name AS name, total_points, total_races, "
+                     f"avg_points, {kind}_rank AS rank FROM {view}")
+    return spark.sql(" UNION ALL ".join(shown))
+
+
 def register_report_views(spark: SparkSession, raw_dir: str) -> list[str]:
     """Name the reports after the last batch as session views, for analysts' SQL:
     ``race_results``, ``driver_standings``, ``constructor_standings`` and

@@ -39,3 +39,19 @@ def running_total(df: DataFrame, by: list[str], order: list[str], value: str, ou
     total = F.when(F.col("_off").isNull() & F.col("_in").isNull(), F.lit(None)) \
         .otherwise(F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0)))
     return joined.withColumn(out, total).drop("_blk", "_in", "_off")
+
+
+def earlier_least(df: DataFrame, by: str, block: str, order: list, value: str, out: str) -> DataFrame:
+    """``out`` = the least ``value`` of the rows before this one in the same ``by`` group, which is
+    sorted by ``block`` and then by ``order``; null if there are none.
+
+    Each (group, block) is looked at on its own, and the least values of the group's earlier blocks
+    (one row per block) are compared at the end.
+    """
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    inside = before.partitionBy(by, block).orderBy(*order)
+    blocks = df.groupBy(by, block).agg(F.min(value).alias("_least"))
+    earlier = blocks.select(by, block, F.min("_least").over(before.partitionBy(by).orderBy(block))
+                            .alias("_earlier"))
+    return (df.withColumn("_inside", F.min(value).over(inside)).join(earlier, [by, block])
+            .withColumn(out, F.least("_inside", "_earlier")).drop("_inside", "_earlier"))

@@ -321,3 +321,12 @@ SELECT p.race_year, p.driver_name, p.race_id, r.round, p.points,
                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
 FROM per_race p LEFT JOIN rounds r ON r.race_id = p.race_id
 """)
+
+RANKING_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{view}' AS view_name, {kind}_name AS name, total_points, total_races, avg_points, "
+    f"{kind}_rank AS rank FROM ({sql})"
+    for view, kind, sql in (
+        ("alltime_dominant_driver", "driver", DOMINANT_DRIVERS_SQL),
+        ("lastdecade_dominant_driver", "driver", DOMINANT_DRIVERS_DECADE_SQL),
+        ("alltime_dominant_team", "team", DOMINANT_TEAMS_SQL),
+        ("lastdecade_dominant_team", "team", DOMINANT_TEAMS_DECADE_SQL)))

@@ -235,6 +235,10 @@ class FolderFeeds:
         df = read_feed_file(self.spark, spec, self.path(feed, file_date))
         return df.select(*spec.schema.fieldNames(), _file_date_column(file_date))
 
+    def delivered(self, file_date: str) -> list[str]:
+        """The feeds that a batch's folder holds."""
+        return [feed for feed in FEEDS if path_exists(self.spark, self.path(feed, file_date))]
+
     def _no_rows(self, feed: str) -> DataFrame:
         return self.spark.createDataFrame(
             [], StructType([*FEEDS[feed].schema.fields, StructField("file_date", STRING, True)]))
