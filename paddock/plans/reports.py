@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import is_win, position_score, truncate_to_int
-from paddock.operators.rank import rank_split
+from paddock.operators.rank import rank_split, rank_within
 from paddock.operators.upsert import (
     merge_columns,
     replay_column_merge,
@@ -151,28 +151,31 @@ def rebuild_race_results(feeds, file_date: str) -> DataFrame:
 
 
 def standings(rows: DataFrame, entity: str, with_nationality: bool,
-              extra_keys: tuple[str, ...] = ()) -> DataFrame:
+              extra_keys: tuple[str, ...] = (), few_seasons: bool = False) -> DataFrame:
     """Season totals per ``entity`` with a rank by points inside the season.
 
     ``total_points`` sums points, ``wins`` counts first places, ``nationality`` (drivers only)
     is the greatest non-NULL value; ties in points share a rank and wins do not break them.
     ``extra_keys`` (such as a batch date) are grouped and ranked over as well.
-    A season holding a large share of all rows is ranked by many tasks (:func:`rank_split`).
+    Over a whole history, a season holding a large share of all rows is ranked by many tasks
+    (:func:`rank_split`).  ``few_seasons`` says that these are the seasons of one batch: their totals,
+    a row per name and season, are ranked season by season.
     """
     aggs = [F.sum("points").alias("total_points"), F.sum(is_win("position")).cast("bigint").alias("wins")]
     if with_nationality:
         aggs.append(F.max("driver_nationality").alias("nationality"))
     totals = rows.groupBy(*extra_keys, "race_year", entity).agg(*aggs)
-    return rank_split(totals, "total_points", "rank", by=[*extra_keys, "race_year"])
+    rank = rank_within if few_seasons else rank_split
+    return rank(totals, score="total_points", by=[*extra_keys, "race_year"])
 
 
-def driver_standings(race_results: DataFrame) -> DataFrame:
-    out = standings(race_results, "driver_name", True)
+def driver_standings(race_results: DataFrame, few_seasons: bool = False) -> DataFrame:
+    out = standings(race_results, "driver_name", True, few_seasons=few_seasons)
     return out.select("race_year", "driver_name", "total_points", "wins", "nationality", "rank")
 
 
-def constructor_standings(race_results: DataFrame) -> DataFrame:
-    out = standings(race_results, "team", False)
+def constructor_standings(race_results: DataFrame, few_seasons: bool = False) -> DataFrame:
+    out = standings(race_results, "team", False, few_seasons=few_seasons)
     return out.select("race_year", "team", "total_points", "wins", "rank")
 
 
@@ -200,12 +203,11 @@ def update_season_standings(layers: Layers, seasons: list, maybe_emptied: list =
     source = stored if full else rows
 
     def write(name: str, build) -> None:
-        # A season holding a large share of all rows is ranked by many tasks (rank_split).
         table = layers.table(name)
         if full:
             table.replace(build(source))
         else:
-            table.replace_partitions(build(source))
+            table.replace_partitions(build(source, few_seasons=True))
 
     builds = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -233,7 +235,7 @@ def update_batch_scope_standings(layers: Layers, batch_source: DataFrame, file_d
                                  tables: tuple[tuple[str, str], ...] = BATCH_SCOPE_TABLES) -> None:
     """Per-batch job of the batch-scoped standings: total this batch, upsert by season."""
     for entity, name in tables:
-        per_batch = standings(batch_source, entity, entity == "driver_name")
+        per_batch = standings(batch_source, entity, entity == "driver_name", few_seasons=True)
         upsert_rows(layers.table(name), per_batch.withColumn("file_date", F.lit(file_date)),
                     (entity, "race_year"), many_batches=False)
 
