@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import heapq
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,50 @@ from paddock.llm import words
 from paddock.llm.tokens import IdCache
 
 #: Bytes of text encoded at a time; a task's memory grows with it.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Words of more symbols are merged one pair at a time, whose time grows less with their length.
 LONG = 512
 _SPACE, _NONE = "▁", np.int64(1 << 40)
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 
-_models: dict[str, PieceModel] = {}
+_models: dict[tuple[type, str], Pieces] = {}
 
 
-class PieceModel:
-    """A byte-pair SentencePiece model with byte fallback, as arrays.
+class Pieces:
+    """The pieces of a SentencePiece model with byte fallback, as bytes, to decode ids."""
+
+    def __init__(self, path: str) -> None:
+        model = SentencePieceProcessor(model_file=path)
+        self.size = model.get_piece_size()
+        self.begin, self.end = model.bos_id(), model.eos_id()
+        names = [model.id_to_piece(k) for k in range(self.size)]
+        inner = [k for k in range(self.size) if not (model.is_control(k) or model.is_unknown(k)
+                                                     or model.is_byte(k) or model.is_unused(k))]
+        bytes_of = [b"" if model.is_control(k) else bytes([int(names[k][3:5], 16)])
+                    if model.is_byte(k) else model.decode([k]).encode() if model.is_unknown(k)
+                    else names[k].replace(_SPACE, " ").encode() for k in range(self.size)]
+        self.of_byte = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.is_byte = np.isin(np.arange(self.size), self.of_byte)
+        self.opens = np.isin(np.arange(self.size), [k for k in inner if names[k][0] == _SPACE])
+        self.lengths = np.array([len(x) for x in bytes_of], dtype=np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(bytes_of), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The UTF-8 text of ``ids``; a byte that is part of no character becomes U+FFFD."""
+        ids = ids.astype(np.int64)
+        size = self.lengths[ids]
+        total = np.cumsum(size)
+        at = np.repeat(self.starts[ids] - total + size, size) + np.arange(total[-1] if len(ids) else 0)
+        text = self.bytes[at].tobytes()
+        if self.is_byte[ids].any():
+            text = text.decode(errors="paddock_each_byte").encode()
+        shown = ids[size > 0]
+        return text[1:] if len(shown) and self.opens[shown[0]] else text
+
+
+class PieceModel(Pieces):
+    """A byte-pair SentencePiece model with byte fallback, to encode texts too.
 
     A symbol is a piece's id, or the number of pieces plus a character's code point where the
     character is no piece. Only models that take texts as they are (with one blank put before them)
@@ -40,22 +74,20 @@ class PieceModel:
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__(path)
         model = SentencePieceProcessor(model_file=path)
-        if model.normalize(" ÁＡ  b ") != "▁▁ÁＡ▁▁b▁":
+        if model.normalize(" ÁＡ  b ") != "▁▁ÁＡ▁▁b▁":
             raise ValueError(f"{path}: models that change the text are not supported")
-        self.size = model.get_piece_size()
-        self.begin, self.end = model.bos_id(), model.eos_id()
-        names = [model.id_to_piece(k) for k in range(self.size)]
         inner = [k for k in range(self.size) if not (model.is_control(k) or model.is_unknown(k)
                                                      or model.is_byte(k) or model.is_unused(k))]
-        ids = {names[k]: k for k in inner}
-        self.of_char = np.arange(0x110000, dtype=np.int64) + self.size
+        ids = {model.id_to_piece(k): k for k in inner}
+        self.of_char = np.arange(0x110000, dtype=np.int32) + np.int32(self.size)
         for name, k in ids.items():
             if len(name) == 1:
                 self.of_char[ord(name)] = k
         scores = np.array([-model.get_score(k) for k in inner])
         ranks = dict(zip(inner, np.unique(scores, return_inverse=True)[1].tolist(), strict=True))
-        self.pairs: dict[int, tuple[int, int]] = {}
+        pairs: dict[int, tuple[int, int]] = {}
         self.meet = np.zeros((256, 256), dtype=bool)
         for name, k in ids.items():
             data = name.replace(_SPACE, " ").encode()
@@ -65,37 +97,33 @@ class PieceModel:
                 left, right = (ids.get(x, self.size + ord(x) if len(x) == 1 else -1)
                                for x in (name[:at], name[at:]))
                 if left >= 0 and right >= 0:
-                    self.pairs[left << 21 | right] = (ranks[k], k)
-        self._place_pairs()
-        self.cache = IdCache(np.uint32)
+                    pairs[left << 21 | right] = (ranks[k], k)
+        self._place_pairs(pairs)
+        self.cache = IdCache(np.uint16 if self.size < 1 << 16 else np.uint32)
         # Pieces that can merge again at no worse a rank than their own.
         self.hasty = np.zeros(self.size + 0x110000, dtype=bool)
-        for pair, (rank, _) in self.pairs.items():
+        for pair, (rank, _) in pairs.items():
             for part in (pair >> 21, pair & (1 << 21) - 1):
                 self.hasty[part] |= rank <= ranks.get(part, -1)
-        bytes_of = [b"" if model.is_control(k) else bytes([int(names[k][3:5], 16)])
-                    if model.is_byte(k) else model.decode([k]).encode() if model.is_unknown(k)
-                    else names[k].replace(_SPACE, " ").encode() for k in range(self.size)]
-        self.of_byte = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        self.is_byte = np.isin(np.arange(self.size), self.of_byte)
-        self.opens = np.isin(np.arange(self.size), [k for x, k in ids.items() if x[0] == _SPACE])
-        self.lengths = np.array([len(x) for x in bytes_of], dtype=np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.bytes = np.frombuffer(b"".join(bytes_of), dtype=np.uint8)
 
-    # -- encoding -----------------------------------------------------------------------------
+    @cached_property
+    def pairs(self) -> dict[int, tuple[int, int]]:
+        """Rank and id of the piece that each pair of symbols makes."""
+        there = self.keys >= 0
+        found = zip(self.rank[there].tolist(), self.merged[there].tolist(), strict=True)
+        return dict(zip(self.keys[there].tolist(), found, strict=True))
 
-    def _place_pairs(self) -> None:
+    def _place_pairs(self, pairs: dict[int, tuple[int, int]]) -> None:
         """A table of the pairs by a hash of theirs; where two share a place, one moves on."""
-        self.shift = np.uint64(62 - max(len(self.pairs), 1).bit_length())
+        self.shift = np.uint64(62 - max(len(pairs), 1).bit_length())
         places = 1 << 64 - int(self.shift)
         self.keys = np.full(places, -1, dtype=np.int64)
         self.rank, self.merged = np.full(places, _NONE), np.zeros(places, dtype=np.int64)
-        keys = np.array(list(self.pairs), dtype=np.int64)
-        for key, at in zip(self.pairs, self._place(keys).tolist(), strict=True):
+        keys = np.array(list(pairs), dtype=np.int64)
+        for key, at in zip(pairs, self._place(keys).tolist(), strict=True):
             while self.keys[at] >= 0:
                 at = (at + 1) % places
-            self.keys[at], (self.rank[at], self.merged[at]) = key, self.pairs[key]
+            self.keys[at], (self.rank[at], self.merged[at]) = key, pairs[key]
 
     def _place(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
@@ -231,7 +259,7 @@ class PieceModel:
         data = data[np.repeat(starts - np.cumsum(size) + size, size) + np.arange(size.sum())]
         chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype="<u4")
         of = of[~_CONTINUES[data]]
-        symbols = self.of_char[np.where(chars == 0x20, ord(_SPACE), chars)]
+        symbols = self.of_char[np.where(chars == 0x20, ord(_SPACE), chars)].astype(np.int64)
         long = np.bincount(of, minlength=len(size)) > LONG
         short = ~long[of]
         parts = [self.merge(symbols[short], of[short])]
@@ -254,20 +282,6 @@ class PieceModel:
         ids[np.repeat(odd, count)] = self.of_byte[np.frombuffer(b"".join(data), dtype=np.uint8)]
         return ids, np.repeat(of, count)
 
-    # -- decoding -----------------------------------------------------------------------------
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The UTF-8 text of ``ids``; a byte that is part of no character becomes U+FFFD."""
-        ids = ids.astype(np.int64)
-        size = self.lengths[ids]
-        total = np.cumsum(size)
-        at = np.repeat(self.starts[ids] - total + size, size) + np.arange(total[-1] if len(ids) else 0)
-        text = self.bytes[at].tobytes()
-        if self.is_byte[ids].any():
-            text = text.decode(errors="paddock_each_byte").encode()
-        shown = ids[size > 0]
-        return text[1:] if len(shown) and self.opens[shown[0]] else text
-
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
     return "\ufffd" * (error.end - error.start), error.end
@@ -276,11 +290,11 @@ def _each_byte(error: UnicodeError) -> tuple[str, int]:
 codecs.register_error("paddock_each_byte", _each_byte)
 
 
-def model_at(path: str) -> PieceModel:
+def model_at(path: str, kind: type[Pieces] = PieceModel) -> Pieces:
     """The model in a file, read once in each Python process."""
-    if path not in _models:
-        _models[path] = PieceModel(path)
-    return _models[path]
+    if (kind, path) not in _models:
+        _models[kind, path] = kind(path)
+    return _models[kind, path]
 
 
 def encoded_texts(model: PieceModel, column: pa.Array) -> Iterator[np.ndarray]:
@@ -331,7 +345,7 @@ def encode(text: Column, model_path: str, ends: bool = True) -> Column:
 def decode(ids: Column, model_path: str) -> Column:
     """The text of a column of ids as :func:`encode` gives them; a null has an empty text."""
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = model_at(model_path)
+        model = model_at(model_path, Pieces)
         for batch in batches:
             yield pa.array([model.decode(np.frombuffer(x, dtype="<u4")).decode()
                             for x in batch.to_pylist()], pa.string())
