@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import words
-from paddock.llm.frames import stored
+from paddock.llm.frames import numbered, stored
 from paddock.llm.tokens import BLOCK, WordTokens
 
 LENGTH, END = 4096, 2
@@ -159,47 +158,17 @@ def _best_fit(size: np.ndarray, left: np.ndarray, room: int) -> list[dict]:
     return patterns
 
 
-def _ranked(pieces: DataFrame, length: int, step: int) -> DataFrame:
-    """``pieces``, stored, with ``_size`` (the length in steps) and ``_at``, which numbers the pieces
-    of a size from 0 without gaps.
-
-    Pieces are counted where they are; the counts of the parts are put one after another, so wide
-    rows are not shuffled for it.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(length // step + 2, dtype=np.int64)
-        for batch in batches:
-            size = -(-batch.column("length").to_numpy() // step)
-            order = np.argsort(size, kind="stable")
-            number = np.bincount(size, minlength=len(seen))
-            within = np.empty(len(size), dtype=np.int64)
-            within[order] = np.arange(len(size)) - (np.cumsum(number) - number)[size[order]]
-            yield (batch.append_column("_size", pa.array(size.astype(np.int32)))
-                   .append_column("_part", pa.array(np.full(len(size), part, dtype=np.int32)))
-                   .append_column("_within", pa.array(within + seen[size])))
-            seen += number
-
-    zero = F.lit(0)
-    schema = pieces.select("*", zero.alias("_size"), zero.alias("_part"),
-                           zero.cast("long").alias("_within")).schema
-    rows = stored(pieces.mapInArrow(count, schema), "pieces")
-    before = Window.partitionBy("_size").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy("_size", "_part").count()
-              .select("_part", F.struct("_size", F.coalesce(F.sum("count").over(before), F.lit(0)))
-                      .alias("_start"))
-              .groupBy("_part").agg(F.map_from_entries(F.collect_list("_start")).alias("_starts")))
-    return (rows.join(stored(starts, "piece-counts"), "_part")
-            .withColumn("_at", F.col("_within") + F.element_at("_starts", F.col("_size")))
-            .drop("_part", "_within", "_starts"))
-
-
 def packed(pieces: DataFrame, length: int = LENGTH, step: int = STEP) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of ``length``.
 
     ``pieces`` has ``doc_id``, ``start`` and ``length`` (up to ``length``); other columns are kept.
     Offsets in a sequence follow each other without gaps.
     """
-    ranked = _ranked(pieces, length, step)
+    # Only lengths are planned and shuffled; the other columns, saved once, are joined at the end.
+    rows = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    sized = F.ceil(F.col("length") / step).cast("int").alias("_size")
+    ranked = stored(numbered(rows.select("_row", "length", sized), "_size", [F.col("_row")], "_at"),
+                    "ranked-pieces")
     counts = sorted(ranked.groupBy("_size").count().collect())  # one row per length step at most
     size = np.array([x[0] for x in counts], dtype=np.int64)
     demand = np.array([x[1] for x in counts], dtype=np.int64)
@@ -224,5 +193,6 @@ def packed(pieces: DataFrame, length: int = LENGTH, step: int = STEP) -> DataFra
     placed = ranked.mapInArrow(place, schema)
     before_it = (Window.partitionBy("sequence_id").orderBy(F.desc("_size"), "_at")
                  .rowsBetween(Window.unboundedPreceding, -1))
-    return (placed.withColumn("offset", F.coalesce(F.sum("length").over(before_it), F.lit(0)))
-            .drop("_size", "_at"))
+    places = placed.select("_row", "sequence_id", F.coalesce(F.sum("length").over(before_it), F.lit(0))
+                           .alias("offset"))
+    return rows.join(stored(places, "piece-places"), "_row").drop("_row")
