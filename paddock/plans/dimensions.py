@@ -63,10 +63,11 @@ FROM (
   SELECT {FEEDS[feed].id_column} AS id, min(file_date) AS valid_from, max(file_date) AS valid_last,
          any_value({name}) AS name
   FROM (SELECT *, sum(starts) OVER (PARTITION BY {FEEDS[feed].id_column} ORDER BY file_date) AS run
-        FROM (SELECT *, CASE WHEN lag(row({columns}, at)) OVER (PARTITION BY {FEEDS[feed].id_column}
-                                      ORDER BY file_date) IS NOT DISTINCT FROM row({columns}, at - 1)
+        FROM (SELECT *, CASE WHEN lag(row({columns}, batch_no)) OVER (PARTITION BY {FEEDS[feed].id_column}
+                                      ORDER BY file_date) IS NOT DISTINCT FROM row({columns}, batch_no - 1)
                         THEN 0 ELSE 1 END AS starts
-              FROM (SELECT DISTINCT {columns}, file_date, dense_rank() OVER (ORDER BY file_date) AS at
+              FROM (SELECT DISTINCT {columns}, file_date, dense_rank() OVER (ORDER BY file_date)
+                           AS batch_no
                     FROM {feed})))
   GROUP BY {FEEDS[feed].id_column}, run)"""
 
