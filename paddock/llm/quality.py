@@ -147,7 +147,9 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
 
 def scored(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1; a null text is scored as an empty one."""
+    """``docs`` with a last column ``score`` from 0 to 1, in place of one they have; a null text is
+    scored as an empty one."""
+    docs = docs.drop("score")
     schema = docs.withColumn("score", F.lit(0.0)).schema
     sent = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by BUCKETS and RANK
 
@@ -155,7 +157,6 @@ def scored(docs: DataFrame, model: Model, text_column: str = "text") -> DataFram
         for batch in batches:
             found = [score(sent.value, text) for text in
                      words.texts_of(batch.column(batch.schema.get_field_index(text_column)))]
-            kept = [k for k, x in enumerate(batch.schema.names) if x != "score"]
-            yield batch.select(kept).append_column("score", pa.array(found, pa.float64()))
+            yield batch.append_column("score", pa.array(found, pa.float64()))
 
-    return docs.drop("score").mapInArrow(scan, schema)
+    return docs.mapInArrow(scan, schema)

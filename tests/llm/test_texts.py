@@ -199,3 +199,13 @@ def test_rare_frames_go_and_near_copies_keep_their_text(spark):
     got = {r.doc_id: r.text for r in site_lines.without_boilerplate(docs).collect()}
     assert {k: got[k] for k in framed} == {k: texts[k] for k in framed}
     assert {k: got[k] for k in copies} == copies
+
+
+def test_quality_scores_replace_a_column_of_that_name(spark):
+    texts = ["A plain sentence about the sea."] * 10 + ["$$ ## 0x"] * 10
+    docs = spark.createDataFrame([(k, "old", x) for k, x in enumerate([*texts, None])],
+                                 "doc_id long, score string, text string")
+    labels = spark.createDataFrame([(k, int(k < 10)) for k in range(20)], "doc_id long, quality int")
+    found = quality.scored(docs, quality.trained(docs, labels))
+    assert found.columns == ["doc_id", "text", "score"]
+    assert all(0 <= r.score <= 1 for r in found.collect())
