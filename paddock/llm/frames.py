@@ -10,6 +10,8 @@ from paddock.session import workspace
 #: How many ways a key of a look-up is spread, so that a key holding a third of all rows
 #: is many tasks.
 SALTS = 32
+#: A look-up table of so many bytes at most, written as JSON, is sent to every executor.
+SENT_BYTES = 1 << 24
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,13 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def salted_lookup(left: DataFrame, right: DataFrame, on: str, spread: str) -> DataFrame:
     """Left join of ``right`` (one row per key) to ``left``, where a key may hold much of ``left``.
 
-    The rows of ``right`` are repeated once per salt and those of ``left`` salted by the column
-    ``spread``, so a hot key is many tasks whatever the join strategy.
+    A small ``right``, whose size is measured first, is sent to where the rows of ``left`` are. The
+    rows of a larger one are repeated once per salt and those of ``left`` salted by the column
+    ``spread``, so a hot key is many tasks. ``right`` is read twice: store it first if it is dear.
     """
+    sent = right.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if sent <= SENT_BYTES:
+        return left.join(F.broadcast(right), on, "left")
     salt = "_salt"
     left = left.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
     right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return left.join(right, [on, salt], "left").drop(salt)
+    return left.join(right.hint("merge"), [on, salt], "left").drop(salt)
 
 
 def numbered(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:

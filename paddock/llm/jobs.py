@@ -35,15 +35,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes all pages as WARC archives and lists the records read back."""
+    """Writes all pages as WARC archives and lists the records read back.
+
+    The archives are new, so a damaged part in them is an error and never a page left out.
+    """
     pages = _table(spark, folder, "pages").select(
         F.col("page_id").alias("id"), F.col("url").alias("uri"),
         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     path = workspace(spark, "archives")
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     warc.write_archives(warc.with_revisits(pages), path, now)
-    return (warc.read_archives(spark, path, payloads=False).where("problem is null")
-            .select(F.expr("nullif(record_id, '')").cast("long").alias("page_id"), "payload_bytes",
+    damage = F.raise_error(F.concat(F.lit("Damaged archive "), "file", F.lit(" at byte "),
+                                    F.col("position").cast("string")))
+    page_id = F.when(F.col("problem").isNotNull(), damage).otherwise(F.expr("nullif(record_id, '')"))
+    return (warc.read_archives(spark, path, payloads=False)
+            .select(page_id.cast("long").alias("page_id"), "payload_bytes",
                     "payload_digest", "record_type", F.col("refers_to").cast("long")))
 
 

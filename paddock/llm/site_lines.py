@@ -13,7 +13,7 @@ from paddock.llm.frames import salted_lookup, stored
 
 #: A line on different pages that make up more than this share of a site is boilerplate ...
 RATIO = 0.01
-#: ... if there are at least so many of them.
+#: ... if there are at least so many of them, or on a smaller site half of its pages and two at least.
 LEAST_PAGES = 5
 #: A line on more than this share of a site's pages is boilerplate even if they are much alike.
 ANY_RATIO = 0.1
@@ -29,6 +29,12 @@ def _name(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _enough(least_pages: int) -> Column:
+    """Whether ``n`` different pages of a host with so many ``pages`` can tell what is boilerplate."""
+    half = F.greatest(F.ceil(F.col("pages") / 2), F.lit(min(2, least_pages)))
+    return F.col("n") >= F.least(F.lit(least_pages), half)
+
+
 def _samples(host: Column, text: Column) -> Column:
     """Hashes of a few phrases of three words, which near copies have in common and other pages do
     not."""
@@ -87,13 +93,16 @@ def boilerplate_lines(pages: DataFrame, host_column: str, text_column: str,
                    .agg(F.first("found").alias("found")), "page-lines")
     totals = stored(texts.groupBy("_host").agg(F.count("*").alias("pages")), "page-counts")
     counts = (texts.select("_host", F.explode("found").alias("line"))
-              .groupBy("_host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages))
+              .groupBy("_host", "line").agg(F.count("*").alias("n"))
+              .where(F.col("n") >= min(2, least_pages)))
     frequent = stored(salted_lookup(stored(counts, "line-counts"), totals, "_host", "line")
-                      .where(F.col("n") > ratio * F.col("pages")), "frequent-lines")
+                      .where((F.col("n") > ratio * F.col("pages")) & _enough(least_pages)),
+                      "frequent-lines")
     different = _different_pages(pages.select(host, text.alias("_text")), frequent)
     framing = (salted_lookup(different, totals, "_host", "line")
-               .where((F.col("n") >= least_pages) & (F.col("n") > ratio * F.col("pages"))))
-    always = frequent.where(F.col("n") > max(ratio, ANY_RATIO) * F.col("pages"))
+               .where((F.col("n") > ratio * F.col("pages")) & _enough(least_pages)))
+    always = frequent.where((F.col("n") >= least_pages)
+                            & (F.col("n") > max(ratio, ANY_RATIO) * F.col("pages")))
     return (framing.select("_host", "line").union(always.select("_host", "line"))
             .groupBy("_host").agg(F.collect_set("line").alias("_common")))
 

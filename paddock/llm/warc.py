@@ -20,11 +20,12 @@ from paddock.llm.frames import salted_lookup, stored
 
 #: Payloads from this size on are stored once and revisited by their copies.
 LEAST_REVISIT = 1000
-#: Records in a file at most, so that a reading task holds a file in memory.
-FILE_RECORDS = 10_000
+#: Bytes after which a writing task starts a new file, as a reading task holds a file in memory.
+FILE_BYTES = 1 << 27
 
 _MEMBER, _VERSION, _END = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+_VERSION_LINE = re.compile(r"WARC/1\.[0-9]+")
 _EMPTY = zlib.compress(b"", 1, wbits=31)
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -58,12 +59,12 @@ def _record_id(key: str) -> Column:
                     F.lit(">"))
 
 
-def write_archives(records: DataFrame, path: str, date: str) -> None:
+def write_archives(records: DataFrame, path: str, date: str, file_bytes: int = FILE_BYTES) -> None:
     """Write the records of ``with_revisits`` as WARC 1.1 files under ``path``.
 
     A revisit holds no payload but names the response, the full payload's digest and its length.
-    ``date`` is the records' WARC-Date. The files go through Spark's own writer, so ``path`` can
-    be in any store that Spark reaches.
+    ``date`` is the records' WARC-Date. A file ends with the record that brings it to ``file_bytes``.
+    The files go through Spark's own writer, so ``path`` can be in any store that Spark reaches.
     """
     uri = F.regexp_replace(F.coalesce("uri", F.lit("")), r"[\r\n]", "")
     lines = [
@@ -79,8 +80,9 @@ def write_archives(records: DataFrame, path: str, date: str) -> None:
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
-            packed = []
+            packed, parts = [], []
             for head, payload in zip(batch.column(0), batch.column(1), strict=True):
                 payload = payload.as_py()
                 head = f"{head.as_py()}\r\nContent-Length: {len(payload)}".encode()
@@ -88,12 +90,15 @@ def write_archives(records: DataFrame, path: str, date: str) -> None:
                 # A member ends with its length; the top byte is 0 below 16 MB and in an empty one.
                 member += b"" if member[-1] == 0 else _EMPTY
                 packed.append(member[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], names=["value"])
+                parts.append(written // file_bytes)
+                written += len(member)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(packed, pa.binary()), pa.array(parts, pa.int64())], ["value", "part"])
 
     # The text writer copies bytes as they are and adds the separator: here each member's last byte.
     (records.select(F.concat_ws("\r\n", *lines).alias("head"), body.alias("body"))
-     .mapInArrow(members, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).text(path))
+     .mapInArrow(members, "value binary, part long").select(F.col("value").cast("string"), "part")
+     .write.partitionBy("part").option("lineSep", "\0").text(path))
 
 
 def _member(data: memoryview, start: int, hurt: int | None = None) -> tuple[bytes, int | None]:
@@ -140,13 +145,33 @@ def _intact(headers: dict, content: bytes) -> bool | None:
     return digest in (hashlib.sha1(body).hexdigest(), hashlib.sha1(content).hexdigest())
 
 
+def _headers(block: bytes) -> dict | None:
+    """The fields of a header block by lower-case name; None if it is not one whole header.
+
+    Where a header was cut off, the next record's header follows in the middle of it. That shows in
+    a line that is no field, or in a field that comes twice.
+    """
+    version, *lines = block.decode("utf-8", "replace").split("\r\n")
+    if not _VERSION_LINE.fullmatch(version):
+        return None
+    headers = {}
+    for line in lines:
+        if line.startswith((" ", "\t")):  # goes on with the field before
+            continue
+        name, colon, value = line.partition(":")
+        name = name.strip().lower()
+        if not colon or name in headers and name != "warc-concurrent-to":
+            return None
+        headers[name] = value.strip()
+    return headers
+
+
 def _record(data: bytes, start: int) -> tuple[dict, bytes, int] | None:
     """Headers, block and end of the record at ``start``; None if it is not whole and right."""
     if not data.startswith(_VERSION, start) or (stop := data.find(_END, start)) < 0:
         return None
-    pairs = (x.partition(":") for x in data[start:stop].decode("utf-8", "replace").split("\r\n")[1:])
-    headers = {name.strip().lower(): value.strip() for name, _, value in pairs}
-    if not headers.get("content-length", "").isdigit():
+    headers = _headers(data[start:stop])
+    if headers is None or not headers.get("content-length", "").isdecimal():
         return None
     block = stop + len(_END)
     end = block + int(headers["content-length"])

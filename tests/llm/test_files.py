@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from paddock.llm import packing, sharding, warc
+from paddock.llm import frames, packing, sharding, warc
 from paddock.llm.tokens import WordTokens
 
 
@@ -64,6 +64,42 @@ def test_damaged_archives_lose_only_damaged_records():
         assert at == len(data) + 40 and any(h is None for _, _, h, _ in found)
 
 
+def test_a_header_cut_anywhere_leaves_the_next_record_whole():
+    # Deliberately cut archives: the first record stops within its header.
+    first = (b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:record:1>\r\n"
+             b"WARC-Refers-To: <urn:record:99>\r\nContent-Length: 0\r\n\r\n")
+    second = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:record:2>\r\n"
+              b"Content-Length: 4\r\n\r\npage\r\n\r\n")
+    for cut in range(1, len(first)):
+        gap, record = warc.salvage(first[:cut] + second)
+        assert gap == (0, cut, None, b"")
+        assert (record[:2], record[3]) == ((cut, len(second)), b"page")
+        assert record[2]["warc-record-id"] == "<urn:record:2>" and "warc-refers-to" not in record[2]
+
+
+def test_archive_files_end_by_size(spark, scratch_dir):
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(k, "u", rng.bytes(5000)) for k in range(40)],
+                                  "id long, uri string, payload binary").coalesce(1)
+    path = f"{scratch_dir}/sized"
+    warc.write_archives(warc.with_revisits(table).coalesce(1), path, "2024-01-01T00:00:00Z", 20_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).collect()]
+    assert len(sizes) > 5 and max(sizes) < 26_000
+    found = warc.read_archives(spark, path).collect()
+    assert sorted(int(r.record_id) for r in found) == list(range(40))
+
+
+def test_lookups_are_the_same_sent_or_salted(spark, monkeypatch):
+    left = spark.createDataFrame([(k % 3 or None, k) for k in range(90)], "key long, row long")
+    right = spark.createDataFrame([(1, "a"), (5, "b")], "key long, value string")
+    found = []
+    for sent in (frames.SENT_BYTES, -1):
+        monkeypatch.setattr(frames, "SENT_BYTES", sent)
+        found.append(sorted((r.row, r.value) for r in
+                            frames.salted_lookup(left, right, "key", "row").collect()))
+    assert found[0] == found[1] == [(k, "a" if k % 3 == 1 else None) for k in range(90)]
+
+
 def test_records_of_other_writers_are_valid():
     body = b"<p>page</p>" * 9
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body

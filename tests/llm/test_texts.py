@@ -34,6 +34,21 @@ def test_page_text_without_head_end_and_beside_cells():
     assert page_text("<table><tbody><div>one</div><tr><td>a</table>") == "one\na"
 
 
+def test_page_text_of_deep_and_unclosed_elements():
+    inner = "one<div>two</div><table><tr><td>a<td>b<tr><td>c<td>d</table>"
+    assert page_text("<div>" * 5000 + inner) == "one\ntwo\n\na  b\nc  d"
+    assert page_text("<p><table><tr><td>" + "<span>" * 20_000 + "<div>x</div></i>" * 20_000) == \
+        "\n".join("x" * 20_000)
+
+
+def test_cells_over_several_columns():
+    assert page_text("<table><tr><th colspan=2>Wide<th>N<tr><td>long<td>b<td>c</table>") == \
+        "Wide     N\nlong  b  c"
+    assert page_text("<table><tr><th colspan=2>Very wide<th>N<tr><td>a<td>b<td>c</table>") == \
+        "Very wide  N\na  b       c"
+    assert page_text("<table><tr><td colspan=999999>a<td>b<tr><td colspan=0>c</table>") == "a  b\nc"
+
+
 def luhn(digits):
     odd, even = digits[-1::-2], digits[-2::-2]
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
@@ -183,6 +198,16 @@ def test_site_lines(spark):
     assert site_lines.without_boilerplate(docs.limit(0)).columns == docs.columns
 
 
+def test_lines_of_small_sites(spark):
+    story = lambda k, n: " ".join(f"w{k}x{j}" for j in range(n))
+    rows = [(10 * n + k, f"MENU\n{story(10 * n + k, 30)}\nABOUT US", f"site {n}")
+            for n in (1, 2, 4) for k in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in site_lines.without_boilerplate(docs).collect()}
+    # A single page can't tell what frames it.
+    assert got == {k: text if k == 10 else story(k, 30) for k, text, _ in rows}
+
+
 def test_rare_frames_go_and_near_copies_keep_their_text(spark):
     rng = random.Random(7)
     story = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
