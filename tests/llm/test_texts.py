@@ -153,6 +153,21 @@ def test_each_occurrence_of_a_benchmark_item_counts_on_its_own(spark):
     assert found == {(1, 10, True), (2, 11, True)}
 
 
+def test_benchmark_items_without_a_template(spark):
+    short, names = "How deep is the oldest well?", "Anna Berg, Carl Dahl, Eva Falk and Gustav Holm met"
+    long = "a farmer has 12 cows and sells 5 of them on the market"
+    bench = spark.createDataFrame([(1, short), (2, names), (3, long), (4, "Why not?"), (5, " ")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, f"Quiz. {short} Nobody knew."), (2, f"They say {names} in May."), (3, long.upper()),
+         (4, "why not"), (5, "Why not? We had time."), (6, "How deep is the oldest river?"),
+         (7, "Ida Berg, Carl Dahl, Eva Lind and Gustav Holm met"), (8, "the oldest well?"), (9, "?"),
+         (10, long.title())], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.verbatim) for r in contamination.contaminated(docs, bench)
+             .collect()}
+    assert found == {(1, 1, True), (2, 2, True), (3, 3, True), (4, 4, True), (10, 3, True)}
+
+
 def test_quality_model_separates_unseen_texts(spark):
     # Texts with signs after every word are made up as bad ones.
     rng = random.Random(6)
