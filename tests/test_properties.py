@@ -74,3 +74,12 @@ def test_upsert_target_read_prunes_partitions(spark, sf_dir, scratch_dir):
 
     filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
     assert "race_bucket" in filters and "= 0" in filters
+
+
+def test_repeats_and_upserts_of_facts_share_a_shuffle(spark, sf_dir):
+    from paddock.plans.ingest import processed_as_of
+
+    for feed in ("lap_times", "pit_stops", "qualifying", "results"):
+        df = processed_as_of(TableFeeds(spark, sf_dir), feed, "2025-12-31")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1, feed
