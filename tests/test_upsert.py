@@ -4,7 +4,10 @@ batches in one pass, and re-running a batch."""
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,6 +87,43 @@ def test_untouched_partitions_are_not_rewritten(spark, scratch_dir):
     assert {f: os.path.getmtime(os.path.join(far, f)) for f in os.listdir(far)} == stamp
 
 
+def _files(root):
+    return {str(f): f.stat().st_mtime_ns for f in Path(root).rglob("*.parquet")}
+
+
+def test_gathered_upserts_leave_the_stored_files_and_read_the_same(spark, scratch_dir):
+    df = spark.createDataFrame(BATCHES, SCHEMA)
+    table = replace(_table(spark, scratch_dir), keys=KEYS, gather=True)
+    upsert_rows(table, df.where(F.col("file_date") == "b1"), KEYS)
+    stored = _files(table.path)
+    for b in ("b2", "b3"):
+        upsert_rows(table, df.where(F.col("file_date") == b), KEYS)
+        assert _files(table.path) == stored
+    expected = _rows(replay_upserts(df, KEYS))
+    assert _rows(table.read()) == expected
+    table.take_in()
+    assert _files(table.path) != stored and _rows(table.read()) == expected
+    upsert_rows(table, df.where(F.col("file_date") == "b3"), KEYS, redo_batch="b3")
+    assert _rows(table.read()) == expected
+
+
+def test_a_stop_while_gathered_upserts_are_taken_in_loses_nothing(spark, scratch_dir, monkeypatch):
+    df = spark.createDataFrame(BATCHES, SCHEMA)
+    table = replace(_table(spark, scratch_dir), keys=KEYS, gather=True)
+    for b in ("b1", "b2", "b3"):
+        upsert_rows(table, df.where(F.col("file_date") == b), KEYS)
+
+    def stop(table):
+        raise InterruptedError
+
+    monkeypatch.setattr(StoredTable, "_forget_aside", stop)
+    with pytest.raises(InterruptedError):
+        table.take_in()
+    monkeypatch.undo()
+    table.finish_rewrites()
+    assert table._loads() == [] and _rows(table.read()) == _rows(replay_upserts(df, KEYS))
+
+
 MERGE_DDL = ("race_year int, team_name string, driver_id bigint, driver_name string, race_id bigint, "
              "position int, points int, calculated_points int, created_date timestamp, "
              "updated_date timestamp")
