@@ -124,6 +124,16 @@ def test_a_stop_while_gathered_upserts_are_taken_in_loses_nothing(spark, scratch
     assert table._loads() == [] and _rows(table.read()) == _rows(replay_upserts(df, KEYS))
 
 
+def test_a_longer_calendar_makes_no_more_partitions(spark, scratch_dir):
+    # Made-up laps of races with ids far apart.
+    laps = spark.range(0, 50_000, 50).selectExpr(
+        "id race_id", "1L driver_id", "1 lap", "90000 ms", "'b1' file_date")
+    table = _table(spark, scratch_dir)
+    upsert_rows(table, laps, KEYS)
+    assert len(list(Path(table.path).glob("race_bucket=*"))) == 32
+    assert table.read().count() == 1000
+
+
 MERGE_DDL = ("race_year int, team_name string, driver_id bigint, driver_name string, race_id bigint, "
              "position int, points int, calculated_points int, created_date timestamp, "
              "updated_date timestamp")
