@@ -44,6 +44,16 @@ def _distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def _distinct_facts(raw: DataFrame, *keys: str) -> DataFrame:
+    """Whole-row duplicates of facts count once per batch.
+
+    Nearly all rows differ, so a hash table of them would hold them all. They are sorted instead, by
+    their keys first, so that upserts replayed on those keys find them in order."""
+    rest = [c for c in raw.columns if c not in keys]
+    same = Window.partitionBy(*keys, *rest).orderBy(rest[-1])
+    return _by_race(raw).withColumn("_n", F.row_number().over(same)).where("_n = 1").drop("_n")
+
+
 def conform_circuits(raw: DataFrame) -> DataFrame:
     df = _distinct_rows(raw)
     return df.select(
@@ -132,7 +142,7 @@ def conform_results(raw: DataFrame, dedup: bool = True) -> DataFrame:
 
 
 def conform_pit_stops(raw: DataFrame) -> DataFrame:
-    df = _distinct_rows(_by_race(raw))
+    df = _distinct_facts(raw, "raceId", "driverId", "stop")
     return df.select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
@@ -146,7 +156,7 @@ def conform_pit_stops(raw: DataFrame) -> DataFrame:
 
 
 def conform_lap_times(raw: DataFrame) -> DataFrame:
-    df = _distinct_rows(_by_race(raw))
+    df = _distinct_facts(raw, "raceId", "driverId", "lap")
     return df.select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
@@ -159,7 +169,7 @@ def conform_lap_times(raw: DataFrame) -> DataFrame:
 
 
 def conform_qualifying(raw: DataFrame) -> DataFrame:
-    df = _distinct_rows(_by_race(raw))
+    df = _distinct_facts(raw, "qualifyId", "raceId")
     return df.select(
         F.col("qualifyId").alias("qualify_id"),
         F.col("raceId").alias("race_id"),
