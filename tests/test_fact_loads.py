@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from paddock import entrypoints as jobs
+from paddock.operators.tables import StoredTable
 from paddock.plans.ingest import processed_as_of
 from paddock.sources.feeds import TableFeeds
 
@@ -11,3 +13,12 @@ def test_replayed_lap_times_are_sorted_once_and_never_hashed(spark, sf_dir):
     rows = processed_as_of(feeds, "lap_times", feeds.latest_date())
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
+def test_the_last_batch_leaves_the_stored_partitions(spark, sf_dir, monkeypatch):
+    rewritten = []
+    monkeypatch.setattr(StoredTable, "_rewrite", lambda table, *a, **b: rewritten.append(table.name))
+    counts = {r["feed"]: r["rows_stored"] for r in jobs.ingest_last_batch(spark, sf_dir).collect()}
+    feeds = TableFeeds(spark, sf_dir)
+    assert rewritten == []
+    assert counts["results"] == processed_as_of(feeds, "results", feeds.latest_date()).count()
