@@ -24,6 +24,8 @@ from paddock.llm.tokens import IdCache
 
 #: Bytes of text encoded at a time; a task's memory grows with it.
 BLOCK = 1 << 18
+#: Rows whose results are handed back at a time, so that few of them are held.
+ROWS = 512
 #: Words of more symbols are merged one pair at a time, whose time grows less with their length.
 LONG = 512
 _SPACE, _NONE = "▁", np.int64(1 << 40)
@@ -326,6 +328,13 @@ def encoded_texts(model: PieceModel, column: pa.Array) -> Iterator[np.ndarray]:
     yield from together()
 
 
+def in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of ``batches`` in arrays of at most ``ROWS``."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def encode(text: Column, model_path: str, ends: bool = True) -> Column:
     """A text column as the ids of a SentencePiece model (unsigned 32-bit, little-endian binary).
 
@@ -335,7 +344,7 @@ def encode(text: Column, model_path: str, ends: bool = True) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = model_at(model_path)
         around = [np.array([x] if ends else [], dtype="<u4") for x in (model.begin, model.end)]
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.array([np.concatenate((around[0], x.astype("<u4"), around[1])).tobytes()
                             for x in encoded_texts(model, batch)], pa.binary())
 
@@ -346,7 +355,7 @@ def decode(ids: Column, model_path: str) -> Column:
     """The text of a column of ids as :func:`encode` gives them; a null has an empty text."""
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = model_at(model_path, Pieces)
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.array([model.decode(np.frombuffer(x, dtype="<u4")).decode()
                             for x in batch.to_pylist()], pa.string())
 

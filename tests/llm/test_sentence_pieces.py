@@ -71,3 +71,10 @@ def test_digests_of_documents(spark, path, library, scratch_dir):
     assert {r[0]: tuple(r)[1:] for r in found} == want
     none = rows.where("false").select(sentence_pieces.encode(rows.text, path).alias("ids"))
     assert none.collect() == []
+
+
+def test_results_are_handed_back_in_small_parts():
+    texts = pa.array([str(k) for k in range(1300)])
+    parts = list(sentence_pieces.in_parts(iter([texts, texts[:0], texts[:3]])))
+    assert max(len(x) for x in parts) <= sentence_pieces.ROWS
+    assert [x for part in parts for x in part.to_pylist()] == texts.to_pylist() + texts[:3].to_pylist()
