@@ -48,6 +48,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest file at a path, which may be a file, a folder or a pattern."""
+    p, fs = _hadoop_path(spark, path)
+    return max((x.getLen() for found in fs.globStatus(p) or () for x in fs.listStatus(found.getPath())),
+               default=0)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file; it appears whole or not at all."""
     p, fs = _hadoop_path(spark, path)

@@ -30,7 +30,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from paddock.operators.tables import path_exists
+from paddock.operators.tables import largest_file, path_exists
 
 
 def _schema(*fields: tuple[str, DataType]) -> StructType:
@@ -184,15 +184,38 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+# One task reads a JSON array file up to this size; several share a larger one.
+LARGE_ARRAY = 64 << 20
+JSON_TEXT = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType,
+                     large: int = LARGE_ARRAY) -> DataFrame:
     """A JSON array file, or a folder of them, one row per element.
 
-    A multi-line JSON document cannot be split, so each file is read by one task; feeds in
-    this layout should be delivered as a folder of parts to spread the work.
+    Spark can't split a JSON document that spans lines.  Files larger than ``large`` bytes are
+    therefore read as text that ends at each closing brace, which tasks can share.  If that does not
+    part the elements (they hold other objects or lists, or a text with such a brace), each file is
+    read by one task all the same.
     """
+    if largest_file(spark, path) > large:
+        pieces = spark.read.option("lineSep", "}").text(path).select("value", "_metadata.file_path")
+        if _are_elements(pieces):
+            element = F.concat(F.regexp_replace("value", r"^[\s\[,]+", ""), F.lit("}"))
+            return (pieces.where(F.col("value").contains("{"))
+                    .select(F.from_json(element, schema).alias("_element")).select("_element.*"))
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+def _are_elements(pieces: DataFrame) -> bool:
+    """Whether each file's pieces are the flat objects of one array, and its end."""
+    bare = F.regexp_replace("value", JSON_TEXT, "")
+    first, later, end = [F.count_if(bare.rlike(form)) for form in (
+        r'^\s*\[\s*\{[^{}\[\]"]*\z', r'^\s*,\s*\{[^{}\[\]"]*\z', r"^\s*\]\s*\z")]
+    whole = (first == 1) & (end == 1) & (first + later + end == F.count(F.lit(1)))
+    return pieces.groupBy("file_path").agg(whole.alias("whole")).where("not whole").isEmpty()
+
+
 def read_feed_file(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read one delivered feed entry (file or folder) with the feed's declared schema."""
     if feed.layout == "csv":

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
+from paddock.sources import feeds
 from paddock.sources.feeds import FolderFeeds
 
 
@@ -50,3 +53,32 @@ def test_feed_missing_from_a_batch_folder_has_no_rows(spark, tmp_path):
     assert none.count() == 0 and "file_date" in none.columns
     with pytest.raises(FileNotFoundError):
         feeds.batch("lap_times", "2025-01-07")
+
+
+def test_large_json_arrays_are_shared_by_tasks(spark, tmp_path):
+    file = tmp_path / "stops.json"
+    # Made up for the test: texts with quotes, brackets and an opening brace.
+    rows = [{"raceId": n, "stop": ['a "b", [c]', "\\N", "{", "é\\", None][n % 5]} for n in range(5000)]
+    schema = feeds.PIT_STOPS_SCHEMA
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "50000b")
+    try:
+        for indent in (None, 2):  # objects in one line, or over several
+            file.write_text(json.dumps(rows, indent=indent), encoding="utf-8")
+            got = feeds.read_json_arrays(spark, str(file), schema, large=1000)
+            assert got.schema == schema
+            assert got.rdd.getNumPartitions() > 2
+            assert sorted((r.raceId, r.stop) for r in got.collect()) == [
+                (r["raceId"], r["stop"]) for r in rows]
+    finally:
+        spark.conf.set(size, before)
+
+
+@pytest.mark.parametrize("odd", ["a}b", "}, {", '"}'])
+def test_json_arrays_with_closing_braces_in_texts(spark, tmp_path, odd):
+    file = tmp_path / "stops.json"
+    # Made up for the test: no real stop number holds a brace.
+    file.write_text(json.dumps([{"raceId": 1, "stop": odd}, {"raceId": 2, "stop": "x"}]))
+    got = feeds.read_json_arrays(spark, str(file), feeds.PIT_STOPS_SCHEMA, large=0)
+    assert sorted((r.raceId, r.stop) for r in got.collect()) == [(1, odd), (2, "x")]
