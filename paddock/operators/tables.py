@@ -36,6 +36,8 @@ from paddock.operators.replay import any_null, replay_upserts
 RACE_BUCKET = "race_bucket"
 #: Partitions of a race-keyed table.
 BUCKETS = 32
+#: Bytes of input files for each task that sorts a whole history, so that its rows fit in memory.
+HISTORY_PART = 8 << 20
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -56,6 +58,12 @@ def largest_file(spark: SparkSession, path: str) -> int:
                default=0)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Bytes of the files that ``df`` reads."""
+    found = [_hadoop_path(df.sparkSession, x) for x in df.inputFiles()]
+    return sum(fs.getFileStatus(p).getLen() for p, fs in found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file; it appears whole or not at all."""
     p, fs = _hadoop_path(spark, path)
@@ -106,10 +114,10 @@ class StoredTable:
     def helper_partition(self) -> bool:
         return self.partition_by == RACE_BUCKET
 
-    def partition_value(self) -> Column:
+    def partition_value(self, race: str = "race_id") -> Column:
         """The partition column as an expression over the table's own columns."""
         if self.helper_partition:
-            block = F.floor(F.col("race_id") / F.lit(self.bucket_width)).cast("bigint")
+            block = F.floor(F.col(race) / F.lit(self.bucket_width)).cast("bigint")
             return F.pmod(block, F.lit(BUCKETS)).cast("bigint")
         return F.col(self.partition_by)
 
@@ -160,7 +168,18 @@ class StoredTable:
 
     # -- writes ---------------------------------------------------------------------------
 
-    def _prepare(self, df: DataFrame, sort_by: list[str] | None) -> DataFrame:
+    def deal_out(self, raw: DataFrame) -> DataFrame:
+        """Raw facts of a race-keyed table with their partition, dealt out in ranges of partition and race.
+
+        Each task then has whole races of few partitions: one shuffle serves repeats, upserts and files."""
+        ranges = [RACE_BUCKET, "raceId"]
+        raw = raw.select(self.partition_value("raceId").alias(RACE_BUCKET), "*")
+        parts = input_bytes(raw) // HISTORY_PART
+        if parts > self.spark.sparkContext.defaultParallelism:
+            return raw.repartitionByRange(parts, *ranges)
+        return raw.repartitionByRange(*ranges)
+
+    def _prepare(self, df: DataFrame, sort_by: list[str] | None, dealt_out: bool = False) -> DataFrame:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if self.partition_by is None:
             out = df
@@ -169,20 +188,21 @@ class StoredTable:
                 df = df.withColumn(RACE_BUCKET, self.partition_value())
             # Rebalance by partition: adaptive execution splits a hot partition over several
             # tasks and merges small ones, so file sizes stay even at any skew.
-            out = df.hint("rebalance", self.partition_by)
+            out = df if dealt_out else df.hint("rebalance", self.partition_by)
         if sort_by:
             # Files are written partition by partition: in any other order, Spark would sort again.
             first = [self.partition_by] if self.partition_by else []
             out = out.sortWithinPartitions(*first, *sort_by)
         return out
 
-    def replace(self, df: DataFrame, sort_by: list[str] | None = None) -> None:
-        """Replace the whole table, dropping partitions absent from ``df``.
+    def replace(self, df: DataFrame, sort_by: list[str] | None = None, dealt_out: bool = False) -> None:
+        """Replace the whole table, dropping partitions absent from ``df``.  ``dealt_out`` says that
+        the rows come from :meth:`deal_out`.
 
         ``df`` must not read this table: a full overwrite deletes the files before the job
         reads them.  Use :meth:`replace_partitions` to rewrite a table from itself.
         """
-        writer = self._prepare(df, sort_by).write.mode("overwrite").option(
+        writer = self._prepare(df, sort_by, dealt_out).write.mode("overwrite").option(
             "partitionOverwriteMode", "static")
         if self.partition_by is not None:
             writer = writer.partitionBy(self.partition_by)

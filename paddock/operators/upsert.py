@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.replay import any_null, replay_upserts
-from paddock.operators.tables import StoredTable
+from paddock.operators.tables import RACE_BUCKET, StoredTable
 from paddock.session import materialize
 
 
@@ -99,11 +99,12 @@ def upsert_rows(
     :meth:`StoredTable.replaced_by`.
     """
     table.finish_rewrites()
+    dealt_out = RACE_BUCKET in source.columns
     if many_batches:
-        source = replay_upserts(source, keys, batch_col)
+        source = replay_upserts(source, [*keys, RACE_BUCKET] if dealt_out else keys, batch_col)
     sort_cols = list(sort_by or keys)
     if not table.exists():
-        table.replace(source, sort_cols)
+        table.replace(source, sort_cols, dealt_out)
         return
     if (table.gather or undo) and redo_batch is None:
         table.keep_aside(source, undo)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import join_name, null_if_token, number_or_null, race_start
+from paddock.operators.tables import RACE_BUCKET
 
 LINEAGE_COLUMNS = ("data_source", "file_date", "ingestion_date")
 
@@ -35,8 +36,13 @@ def with_lineage(df: DataFrame, data_source: str, load_time: Column | None = Non
 
 def _by_race(facts: DataFrame) -> DataFrame:
     """Facts dealt out by race.  The keys that repeats, upserts and most analyses go by all hold the
-    race, so that one shuffle serves them all."""
-    return facts.repartition("raceId")
+    race, so that one shuffle serves them all.  Facts dealt out by stored partition stay so."""
+    return facts if RACE_BUCKET in facts.columns else facts.repartition("raceId")
+
+
+def _partition(facts: DataFrame) -> list[str]:
+    """The stored partition, where facts were dealt out by it."""
+    return [c for c in facts.columns if c == RACE_BUCKET]
 
 
 def _distinct_rows(df: DataFrame) -> DataFrame:
@@ -113,7 +119,8 @@ def first_result_per_race_driver(raw: DataFrame) -> DataFrame:
     NULL driver ids form one group per race, as a window partition treats NULLs as equal.
     One shuffle on (file_date, raceId, driverId); no key holds more than a race's repeats.
     """
-    w = Window.partitionBy("file_date", "raceId", "driverId").orderBy(F.col("resultId").asc())
+    keys = ["file_date", "raceId", "driverId", *_partition(raw)]
+    w = Window.partitionBy(*keys).orderBy(F.col("resultId").asc())
     return raw.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
@@ -137,7 +144,7 @@ def conform_results(raw: DataFrame, dedup: bool = True) -> DataFrame:
         F.col("rank").try_cast("int").alias("rank"),
         null_if_token("fastestLapTime", ("\\N",)).alias("fastest_lap_time"),
         number_or_null("fastestLapSpeed", "double").alias("fastest_lap_speed"),
-        "file_date",
+        "file_date", *_partition(df),
     )
 
 
@@ -151,7 +158,7 @@ def conform_pit_stops(raw: DataFrame) -> DataFrame:
         "time",
         "duration",
         "milliseconds",
-        "file_date",
+        "file_date", *_partition(df),
     )
 
 
@@ -164,7 +171,7 @@ def conform_lap_times(raw: DataFrame) -> DataFrame:
         "position",
         "time",
         "milliseconds",
-        "file_date",
+        "file_date", *_partition(df),
     )
 
 
@@ -180,7 +187,7 @@ def conform_qualifying(raw: DataFrame) -> DataFrame:
         null_if_token("q1").alias("q1"),
         null_if_token("q2").alias("q2"),
         null_if_token("q3").alias("q3"),
-        "file_date",
+        "file_date", *_partition(df),
     )
 
 

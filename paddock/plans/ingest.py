@@ -61,6 +61,8 @@ def load_facts(layers: Layers, raw_batches: DataFrame, feed: str, data_source: s
     rewritten.  ``redo_batch`` re-applies a batch whose earlier attempt may have been cut short.
     """
     keys = FACT_KEYS[feed]
+    if many_batches and not layers.table(feed).exists():
+        raw_batches = layers.table(feed).deal_out(raw_batches)
     rows = processed_rows(raw_batches, feed, data_source, load_time)
     # Rows sorted by batch inside each file keep Parquet row-group statistics on file_date
     # tight, so a report that reads one batch of the table skips most row groups.
